@@ -65,6 +65,16 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[ColumnO
             .where(F.col(rank_col) <= k))
 
 
+def rows_of_smallest_keys(df: DataFrame, key: str, k: int) -> DataFrame:
+    """Every row whose `key` is among the `k` smallest distinct key values.
+
+    dense_rank keeps all copies of a key; its filter is planned as a per-partition limit
+    (WindowGroupLimit), so only about k keys per partition are gathered for the final pick.
+    """
+    ranked = df.withColumn("_key_rank", F.dense_rank().over(Window.orderBy(key)))
+    return ranked.where(F.col("_key_rank") <= k).drop("_key_rank")
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when `df` has at most `limit` rows; reads no more than limit + 1 of them."""
     return df.limit(limit + 1).count() <= limit
