@@ -81,8 +81,9 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 
 def attach_by_key(df: DataFrame, dim: DataFrame, key: str,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left-join the columns of a dimension keyed by `key`; rows without a match get NULLs.
+                  max_broadcast_rows: int = MAX_BROADCAST_ROWS, how: str = "left") -> DataFrame:
+    """Join the columns of a dimension keyed by `key`: a left join by default (rows without a
+    match get NULLs), or `how="inner"` to drop them.
 
     The dimension is expected to hold each key once (a lookup, not a fan-out). It is broadcast
     only after its row count is checked against `max_broadcast_rows`; a larger dimension is
@@ -90,7 +91,7 @@ def attach_by_key(df: DataFrame, dim: DataFrame, key: str,
     """
     if row_count_at_most(dim, max_broadcast_rows):
         dim = F.broadcast(dim)
-    return df.join(dim, key, "left")
+    return df.join(dim, key, how)
 
 
 def attach_to_few(few: DataFrame, dim: DataFrame, key: str, bound: int) -> DataFrame:
