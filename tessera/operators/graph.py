@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import row_count_at_most
+from tessera.session import checkpoint_root
 
 # A BFS frontier of at most this many vertex ids is broadcast to the edge scan; a larger one
 # is shuffled to the edges' partitioning instead.
@@ -80,6 +81,7 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: i
     checkpoint folder, so lineage stays one level deep and a lost executor recomputes at most
     one step.
     """
+    checkpoint_root(spark)
     out_edges = (edges.select("src", "dst").where(F.col("src").isNotNull())
                  .repartition("src").checkpoint())
     frontier = spark.createDataFrame([(source,)], "id bigint")

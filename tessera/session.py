@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,10 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut lineage there and streaming jobs keep their progress there, so it must be
     a folder every executor can reach (HDFS, S3, a shared mount), never a machine-local path.
+    Only a local-mode session (one machine, so any folder is shared) without the setting gets
+    a fresh folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise ValueError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
