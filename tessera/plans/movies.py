@@ -103,3 +103,25 @@ WHERE r.rating IS NOT NULL
 GROUP BY r.movie_id, m.title
 ORDER BY mean_rating DESC, n_ratings DESC, r.movie_id
 """
+
+
+def latest_user_ratings(spark: SparkSession, tables_dir: str,
+                        table_path: str | None = None) -> DataFrame:
+    """Each user's current rating of each movie (latest rated_at, then highest rating),
+    upserted into the keyed table at `table_path` (default: a new folder under the shared
+    checkpoint folder)."""
+    from tessera.operators.upsert import merge_latest
+    from tessera.session import scratch_path
+
+    ratings = read_table(spark, tables_dir, "ratings", "user_id", "movie_id", "rating",
+                         "rated_at").where(F.col("rating").isNotNull())
+    path = table_path or scratch_path(spark, "latest_user_ratings")
+    return merge_latest(spark, path, ratings, ["user_id", "movie_id"], ["rated_at", "rating"])
+
+
+LATEST_USER_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY rated_at DESC, rating DESC) AS rn
+  FROM ratings WHERE rating IS NOT NULL) WHERE rn = 1
+"""
