@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import row_count_at_most
 from tessera.session import checkpoint_root
 
 # A BFS frontier of at most this many vertex ids is broadcast to the edge scan; a larger one
@@ -84,20 +83,21 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: i
     checkpoint_root(spark)
     out_edges = (edges.select("src", "dst").where(F.col("src").isNotNull())
                  .repartition("src").checkpoint())
-    frontier = spark.createDataFrame([(source,)], "id bigint")
+    frontier, size = spark.createDataFrame([(source,)], "id bigint"), 1
     seen = [frontier]
     yield Level(0, frontier, 1, 0)
     for depth in range(1, max_depth + 1):
-        small = row_count_at_most(frontier, MAX_BROADCAST_FRONTIER)
-        front = F.broadcast(frontier) if small else frontier
+        # The frontier's size was counted when it was made, so the broadcast is size-checked.
+        front = F.broadcast(frontier) if size <= MAX_BROADCAST_FRONTIER else frontier
         step = out_edges.join(front, out_edges["src"] == front["id"], "left_semi")
         hits = 0
         if target is not None:
             hits = step.where(F.col("dst") == target).count()
         reached = step.select(F.col("dst").alias("id")).where(F.col("id").isNotNull()).distinct()
-        for earlier in seen:
-            reached = reached.join(earlier, "id", "left_anti")
-        frontier = reached.checkpoint()
+        visited = seen[0]
+        for earlier in seen[1:]:
+            visited = visited.unionByName(earlier)
+        frontier = reached.join(visited, "id", "left_anti").checkpoint()
         size = frontier.count()
         yield Level(depth, frontier, size, hits)
         if size == 0 or (stop_at_target and hits > 0):

@@ -16,30 +16,56 @@ HOT_USER_ROWS = 50_000
 MAX_HOT_USERS = 100_000
 
 
-def _salted_self_join(rows: DataFrame, user: str, hot_rows: int, cond) -> DataFrame:
-    """Self-join `rows` on `user` under the extra condition `cond(left, right)`.
-
-    A user with n rows yields up to n²/2 pairs, all in one task when joined plainly. Users
-    with more than `hot_rows` rows are split: their left rows are spread over
-    ceil(n / hot_rows) salts by a hash, and their right rows are copied to every salt, so the
-    pairs of one hot user are produced by many tasks. The hot-user list comes from a partial
-    count per user and is broadcast only after its length is checked.
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+
+
+def hot_keys(rows: DataFrame, user: str, hot_rows: int) -> DataFrame | None:
+    """Users with more than `hot_rows` rows and the number of splits each needs, or None when
+    there are none or too many to broadcast (adaptive skew-join splitting then applies).
+
+    Counting rows per user is a partial count before a shuffle of one number per user and
+    partition, so finding hot users costs little next to the join it protects.
+    """
+    counts = rows.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows).select(
+        user, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts"))
+    if row_count_at_most(hot, 0) or not row_count_at_most(hot, MAX_HOT_USERS):
+        return None
+    return hot
+
+
+def user_self_join(rows: DataFrame, user: str, hot_rows: int, cond) -> DataFrame:
+    """Self-join `rows` on `user` under `cond(a, b)` (a column condition on the prefixed
+    columns a_* and b_*); output columns are the two rows' columns prefixed a_ and b_.
+
+    Rows are hash-partitioned by user once; both sides of the join read that one shuffle, so
+    ordinary users pair without further data movement. A user with n rows yields up to n²/2
+    pairs, all in one task when joined plainly, so users with more than `hot_rows` rows are
+    joined apart: their left rows are spread over ceil(n / hot_rows) salts by a hash and
+    their right rows copied to every salt, and one hot user's pairs are produced by many tasks.
     """
-    per_user = rows.groupBy(user).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-    hot = per_user.select(user, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts"))
-    if not row_count_at_most(hot, MAX_HOT_USERS):
-        # Too many hot users to broadcast; adaptive skew-join splitting takes over.
-        left, right = rows.alias("a"), rows.alias("b")
-        return left.join(right, (F.col(f"a.{user}") == F.col(f"b.{user}")) & cond("a", "b"))
-    tagged = rows.join(F.broadcast(hot), user, "left").withColumn(
-        "_salts", F.coalesce("_salts", F.lit(1)))
-    left = tagged.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[c for c in rows.columns]), F.col("_salts"))).alias("a")
-    right = tagged.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).alias("b")
-    on = ((F.col(f"a.{user}") == F.col(f"b.{user}")) & (F.col("a._salt") == F.col("b._salt"))
-          & cond("a", "b"))
-    return left.join(right, on)
+    by_user = rows.repartition(user)
+    hot = hot_keys(rows, user, hot_rows)
+    cols = rows.columns
+
+    def plain(df: DataFrame) -> DataFrame:
+        a, b = _prefixed(df, "a_"), _prefixed(df, "b_")
+        return a.join(b, (F.col(f"a_{user}") == F.col(f"b_{user}")) & cond)
+
+    if hot is None:
+        return plain(by_user)
+    hot = F.broadcast(hot)
+    ordinary = plain(by_user.join(hot, user, "left_anti"))
+    heavy = rows.join(hot, user, "inner")
+    a = _prefixed(heavy.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.col("_salts")).cast("int"))
+                  .drop("_salts"), "a_")
+    b = _prefixed(heavy.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+                  .drop("_salts"), "b_")
+    salted = a.join(b, (F.col(f"a_{user}") == F.col(f"b_{user}"))
+                    & (F.col("a__salt") == F.col("b__salt")) & cond)
+    out = [f"a_{c}" for c in cols] + [f"b_{c}" for c in cols]
+    return ordinary.select(*out).unionByName(salted.select(*out))
 
 
 def co_rating_pairs(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
@@ -50,12 +76,11 @@ def co_rating_pairs(ratings: DataFrame, user: str = "user_id", item: str = "movi
     carried. Rows on the same item never pair.
     """
     rows = ratings.select(user, item, rating)
-    pairs = _salted_self_join(rows, user, hot_rows,
-                              lambda a, b: F.col(f"{a}.{item}") < F.col(f"{b}.{item}"))
-    return pairs.select(F.col(f"a.{user}").alias(user),
-                        F.col(f"a.{item}").alias("movie1"), F.col(f"b.{item}").alias("movie2"),
-                        F.col(f"a.{rating}").alias("rating1"),
-                        F.col(f"b.{rating}").alias("rating2"))
+    pairs = user_self_join(rows, user, hot_rows, F.col(f"a_{item}") < F.col(f"b_{item}"))
+    return pairs.select(F.col(f"a_{user}").alias(user),
+                        F.col(f"a_{item}").alias("movie1"), F.col(f"b_{item}").alias("movie2"),
+                        F.col(f"a_{rating}").alias("rating1"),
+                        F.col(f"b_{rating}").alias("rating2"))
 
 
 def _per_user_item(ratings: DataFrame, user: str, item: str, rating: str) -> DataFrame:
@@ -66,17 +91,19 @@ def _per_user_item(ratings: DataFrame, user: str, item: str, rating: str) -> Dat
     repeats first keeps the quadratic join as small as the distinct items allow.
     """
     r = F.col(rating).cast("bigint")
-    return (ratings.where(F.col(rating).isNotNull())
+    # Partitioning by user first lets the per-(user, item) sums and the pair join that follows
+    # share one shuffle.
+    return (ratings.where(F.col(rating).isNotNull()).repartition(user)
             .groupBy(user, item)
             .agg(F.sum(r).alias("s1"), F.sum(r * r).alias("s2"), F.count(F.lit(1)).alias("c")))
 
 
 def _cosine_from_sums(pairs: DataFrame, keys: list[Column | str]) -> DataFrame:
     sums = pairs.groupBy(*keys).agg(
-        F.sum(F.col("a.s1") * F.col("b.s1")).alias("xy"),
-        F.sum(F.col("a.s2") * F.col("b.c")).alias("xx"),
-        F.sum(F.col("a.c") * F.col("b.s2")).alias("yy"),
-        F.sum(F.col("a.c") * F.col("b.c")).alias("n_pairs"))
+        F.sum(F.col("a_s1") * F.col("b_s1")).alias("xy"),
+        F.sum(F.col("a_s2") * F.col("b_c")).alias("xx"),
+        F.sum(F.col("a_c") * F.col("b_s2")).alias("yy"),
+        F.sum(F.col("a_c") * F.col("b_c")).alias("n_pairs"))
     return sums.withColumn("score", guarded_cosine(F.col("xy"), F.col("xx"), F.col("yy")))
 
 
@@ -89,10 +116,9 @@ def item_cosine(ratings: DataFrame, user: str = "user_id", item: str = "movie_id
     rating-row pairs. All sums run over co-raters only.
     """
     stats = _per_user_item(ratings, user, item, rating)
-    pairs = _salted_self_join(stats, user, hot_rows,
-                              lambda a, b: F.col(f"{a}.{item}") < F.col(f"{b}.{item}"))
-    out = _cosine_from_sums(pairs, [F.col(f"a.{item}").alias("movie1"),
-                                    F.col(f"b.{item}").alias("movie2")])
+    pairs = user_self_join(stats, user, hot_rows, F.col(f"a_{item}") < F.col(f"b_{item}"))
+    out = _cosine_from_sums(pairs, [F.col(f"a_{item}").alias("movie1"),
+                                    F.col(f"b_{item}").alias("movie2")])
     return out.select("movie1", "movie2", "score", "n_pairs")
 
 
@@ -105,10 +131,10 @@ def similar_to(ratings: DataFrame, item_id: int, user: str = "user_id",
     ratings, so the cost follows that item's raters rather than all pairs.
     """
     stats = _per_user_item(ratings, user, item, rating)
-    mine = stats.where(F.col(item) == item_id).alias("a")
-    others = stats.where(F.col(item) != item_id).alias("b")
-    pairs = mine.join(others, F.col(f"a.{user}") == F.col(f"b.{user}"))
-    out = _cosine_from_sums(pairs, [F.col(f"b.{item}").alias("movie_id")])
+    mine = _prefixed(stats.where(F.col(item) == item_id), "a_")
+    others = _prefixed(stats.where(F.col(item) != item_id), "b_")
+    pairs = mine.join(others, F.col(f"a_{user}") == F.col(f"b_{user}"))
+    out = _cosine_from_sums(pairs, [F.col(f"b_{item}").alias("movie_id")])
     return out.select("movie_id", "score", "n_pairs")
 
 
@@ -131,9 +157,11 @@ def neighbours_of_all(sims: DataFrame, min_score: float, min_pairs: int, k: int)
     ties by neighbour id. The per-item limit is applied before the shuffle.
     """
     good = sims.where(passes(min_score, min_pairs))
-    both = good.select(F.col("movie1").alias("movie_id"), F.col("movie2").alias("neighbor_id"),
-                       "score", "n_pairs").unionByName(
-        good.select(F.col("movie2").alias("movie_id"), F.col("movie1").alias("neighbor_id"),
-                    "score", "n_pairs"))
+    # Both directions come from one pass over the pairs, not a union that reads them twice.
+    sides = F.explode(F.array(
+        F.struct(F.col("movie1").alias("movie_id"), F.col("movie2").alias("neighbor_id")),
+        F.struct(F.col("movie2").alias("movie_id"), F.col("movie1").alias("neighbor_id"))))
+    both = good.select(sides.alias("_s"), "score", "n_pairs").select(
+        "_s.movie_id", "_s.neighbor_id", "score", "n_pairs")
     return (top_k_per_group(both, ["movie_id"], [F.desc("score"), F.asc("neighbor_id")], k)
             .select("movie_id", "rank", "neighbor_id", "score", "n_pairs"))
