@@ -136,3 +136,17 @@ def separation(spark: SparkSession, edges: DataFrame, source: int, target: int,
         if lvl.target_hits > 0:
             return spark.createDataFrame([(source, target, lvl.depth, lvl.target_hits)], schema)
     return spark.createDataFrame([(source, target, None, 0)], schema)
+
+
+def mutual_pairs(edges: DataFrame) -> DataFrame:
+    """Vertex pairs (a < b) linked in both directions, with each direction's edge count.
+
+    Each edge is keyed by its unordered pair and the two directions are counted in one
+    aggregate (partial per partition), so no self-join is needed; self-loops are ignored.
+    """
+    e = edges.where(F.col("src") != F.col("dst"))
+    a, b = F.least("src", "dst"), F.greatest("src", "dst")
+    counts = e.groupBy(a.alias("a"), b.alias("b")).agg(
+        F.count(F.when(F.col("src") < F.col("dst"), 1)).alias("n_ab"),
+        F.count(F.when(F.col("src") > F.col("dst"), 1)).alias("n_ba"))
+    return counts.where((F.col("n_ab") > 0) & (F.col("n_ba") > 0))

@@ -145,3 +145,19 @@ SELECT ends.s AS source, ends.t AS target, CAST(dist.d AS INT) AS distance,
          WHERE lv.k = dist.d - 1 AND e.dst = ends.t) END AS BIGINT) AS n_directions
 FROM ends, dist
 """
+
+
+def hero_mutual_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of distinct heroes that each list the other (hero_a < hero_b), with how many
+    times each direction is listed."""
+    return graph.mutual_pairs(hero_graph_edges(spark, tables_dir)).withColumnsRenamed(
+        {"a": "hero_a", "b": "hero_b"})
+
+
+HERO_MUTUAL_NEIGHBOURS_SQL = f"""
+WITH e AS (SELECT src, dst, count(*) AS n FROM ({HERO_GRAPH_EDGES_SQL}) WHERE src <> dst
+           GROUP BY src, dst)
+SELECT f.src AS hero_a, f.dst AS hero_b, f.n AS n_ab, r.n AS n_ba
+FROM e f JOIN e r ON f.src = r.dst AND f.dst = r.src
+WHERE f.src < f.dst
+"""

@@ -88,3 +88,21 @@ SELECT window_start, CAST(rank AS INT) AS rank, endpoint, n FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, endpoint) AS rank
   FROM ({_WINDOWS})) WHERE rank <= 3
 """
+
+
+def log_error_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of log time: well-formed lines, lines with a 5xx status and their share."""
+    parsed = _parsed(spark, tables_dir).where(F.col("ts").isNotNull())
+    per_hour = parsed.groupBy(F.date_trunc("hour", "ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("status").between(500, 599), 1)).alias("n_errors"))
+    return (per_hour.withColumn("error_share", F.col("n_errors") / F.col("n_lines"))
+            .orderBy("hour_start"))
+
+
+LOG_ERROR_RATE_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour_start, count(*) AS n_lines,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share
+FROM {_PARSED} WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

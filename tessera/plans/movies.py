@@ -125,3 +125,50 @@ SELECT user_id, movie_id, rating, rated_at FROM (
                                ORDER BY rated_at DESC, rating DESC) AS rn
   FROM ratings WHERE rating IS NOT NULL) WHERE rn = 1
 """
+
+
+def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: non-NULL ratings given, their mean and population standard deviation.
+
+    Shows heavy and harsh raters at a glance; all three statistics combine partially on each
+    partition, so a very active user adds no more shuffle than any other.
+    """
+    ratings = read_table(spark, tables_dir, "ratings", "user_id", "rating")
+    return (ratings.where(F.col("rating").isNotNull()).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_ratings"),
+                 F.avg("rating").alias("mean_rating"),
+                 F.stddev_pop("rating").alias("stddev_rating"))
+            .orderBy(F.desc("n_ratings"), F.asc("user_id")))
+
+
+def genre_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows and distinct rated movies per genre, most rated genre first.
+
+    Ratings are first reduced to one count per movie; only then are the counts joined to the
+    catalogue and spread over each movie's genres, so the wide table is never exploded.
+    Ratings of movies missing from the catalogue have no genre and are not counted.
+    """
+    ratings = read_table(spark, tables_dir, "ratings", "user_id", "movie_id")
+    movies = read_table(spark, tables_dir, "movies", "movie_id", "genres")
+    per_movie = count_by_key(ratings, "movie_id", counted="user_id")
+    with_genres = attach_by_key(per_movie, movies, "movie_id", how="inner")
+    exploded = with_genres.select("movie_id", "n", F.explode(F.array_distinct("genres"))
+                                  .alias("genre"))
+    return (exploded.groupBy("genre")
+            .agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_movies"))
+            .orderBy(F.desc("n_ratings"), F.asc("genre")))
+
+
+USER_RATING_STATS_SQL = """
+SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
+       stddev_pop(rating) AS stddev_rating
+FROM ratings WHERE rating IS NOT NULL GROUP BY user_id ORDER BY n_ratings DESC, user_id
+"""
+
+GENRE_POPULARITY_SQL = """
+SELECT genre, CAST(sum(n) AS BIGINT) AS n_ratings, count(*) AS n_movies
+FROM (SELECT c.movie_id, c.n, unnest(list_distinct(m.genres)) AS genre
+      FROM (SELECT movie_id, count(user_id) AS n FROM ratings GROUP BY movie_id) c
+      JOIN movies m ON m.movie_id = c.movie_id)
+GROUP BY genre ORDER BY n_ratings DESC, genre
+"""

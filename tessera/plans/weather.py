@@ -67,3 +67,30 @@ WHERE (contains(element, 'TMIN') OR contains(element, 'TMAX'))
   AND value IS NOT NULL AND value <> -9999
 GROUP BY station_id
 """
+
+
+def station_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total precipitation (tenths of mm) and reading count per station and month.
+
+    Only exact 'PRCP' readings count; NULL values, the -9999 missing marker and readings that
+    failed a quality check (any q_flag) are left out. Repeated rows count each time.
+    """
+    obs = read_table(spark, tables_dir, "weather_obs", "station_id", "obs_date", "element",
+                     "value", "q_flag")
+    rows = obs.where((F.col("element") == "PRCP") & F.col("value").isNotNull()
+                     & (F.col("value") != -9999)
+                     & (F.col("q_flag").isNull() | (F.trim("q_flag") == "")))
+    return (rows.groupBy("station_id", (F.col("obs_date") / 100).cast("int").alias("month"))
+            .agg(F.sum("value").cast("bigint").alias("total_tenths_mm"),
+                 F.count(F.lit(1)).alias("n_readings"))
+            .orderBy("station_id", "month"))
+
+
+STATION_MONTHLY_PRECIPITATION_SQL = """
+SELECT station_id, CAST(obs_date // 100 AS INT) AS month,
+       CAST(sum(value) AS BIGINT) AS total_tenths_mm, count(*) AS n_readings
+FROM weather_obs
+WHERE element = 'PRCP' AND value IS NOT NULL AND value <> -9999
+  AND (q_flag IS NULL OR trim(q_flag) = '')
+GROUP BY station_id, obs_date // 100 ORDER BY station_id, month
+"""
