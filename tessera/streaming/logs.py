@@ -33,11 +33,31 @@ def read_log_stream(spark: SparkSession, folder: str, files_per_trigger: int | N
     return reader.load(folder)
 
 
-def parsed_log_stream(spark: SparkSession, folder: str,
-                      files_per_trigger: int | None = 1) -> DataFrame:
-    """The log stream with every line parsed; arrival time is kept as `arrived_at`."""
-    return logs.parse_access_log(read_log_stream(spark, folder, files_per_trigger),
-                                 keep=("line_id", "arrived_at"))
+def read_log_text_stream(spark: SparkSession, folder: str,
+                         files_per_trigger: int | None = 1) -> DataFrame:
+    """Watch `folder` for plain-text log files (one line per record). Raw files carry no
+    arrival time or line id, so each line is stamped with its micro-batch time as
+    `arrived_at` and line_id is NULL."""
+    lines = read_log_stream(spark, folder, files_per_trigger, fmt="text", schema="value string")
+    return with_arrival_time(lines).select(F.lit(None).cast("bigint").alias("line_id"),
+                                           "arrived_at", "value")
+
+
+def with_arrival_time(df: DataFrame, col: str = "arrived_at") -> DataFrame:
+    """Stamp every row with the time of the micro-batch that processes it."""
+    return df.withColumn(col, F.current_timestamp())
+
+
+def parsed_log_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1,
+                      fmt: str = "parquet") -> DataFrame:
+    """The log stream with every line parsed; arrival time is kept as `arrived_at`.
+
+    `fmt="parquet"` reads log records (line_id, arrived_at, value); `fmt="text"` reads raw log
+    files and stamps arrival with the micro-batch time.
+    """
+    records = (read_log_text_stream(spark, folder, files_per_trigger) if fmt == "text"
+               else read_log_stream(spark, folder, files_per_trigger))
+    return logs.parse_access_log(records, keep=("line_id", "arrived_at"))
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -48,6 +68,21 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def publish(result: DataFrame, name: str, fmt: str = "memory", mode: str = "complete",
+            checkpoint_dir: str | None = None, available_now: bool = False,
+            interval: str | None = None, **options: str) -> StreamingQuery:
+    """Start `result` as a streaming query called `name` writing to any built-in sink
+    ("memory", "console", "parquet", ...). With the memory sink the table `name` can be
+    queried with spark.table(name); it lives on the driver, so use it only for small results.
+    """
+    writer = result.writeStream.outputMode(mode).queryName(name).format(fmt)
+    if checkpoint_dir:
+        writer = writer.option("checkpointLocation", checkpoint_dir)
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    return _trigger(writer, available_now, interval).start()
+
+
 def publish_complete(result: DataFrame, name: str, out_dir: str, checkpoint_dir: str,
                      available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Publish the whole result table on every trigger as the Parquet folder `out_dir`,
