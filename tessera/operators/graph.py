@@ -90,15 +90,22 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: i
         # The frontier's size was counted when it was made, so the broadcast is size-checked.
         front = F.broadcast(frontier) if size <= MAX_BROADCAST_FRONTIER else frontier
         step = out_edges.join(front, out_edges["src"] == front["id"], "left_semi")
-        hits = 0
-        if target is not None:
-            hits = step.where(F.col("dst") == target).count()
-        reached = step.select(F.col("dst").alias("id")).where(F.col("id").isNotNull()).distinct()
+        targets = step.select(F.col("dst").alias("id")).where(F.col("id").isNotNull())
+        if target is None:
+            reached = targets.distinct()
+        else:
+            # One row per vertex reached, with the number of edge rows that reach it.
+            reached = targets.groupBy("id").agg(F.count(F.lit(1)).alias("_into"))
         visited = seen[0]
         for earlier in seen[1:]:
             visited = visited.unionByName(earlier)
-        frontier = reached.join(visited, "id", "left_anti").checkpoint()
-        size = frontier.count()
+        new = reached.join(visited, "id", "left_anti").checkpoint()
+        if target is None:
+            size, hits, frontier = new.count(), 0, new
+        else:
+            hit = F.when(F.col("id") == target, F.col("_into"))
+            size, hits = new.agg(F.count(F.lit(1)), F.coalesce(F.sum(hit), F.lit(0))).collect()[0]
+            frontier = new.select("id")
         yield Level(depth, frontier, size, hits)
         if size == 0 or (stop_at_target and hits > 0):
             return

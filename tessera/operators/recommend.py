@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import row_count_at_most
+
+# Item factors are shipped to every task when there are at most this many items
+# (rank 10: about 50 bytes per item). Beyond it MLlib's blocked scoring is used.
+MAX_BROADCAST_ITEMS = 2_000_000
+# Users scored at once in a task: bounds the user-by-item score block to about
+# this many floats.
+SCORE_BLOCK_CELLS = 8_000_000
+
 
 def fit_recommender(ratings: DataFrame, seed: int, rank: int = 10, max_iter: int = 5,
                     reg: float = 0.01, user: str = "user_id", item: str = "movie_id",
@@ -28,19 +39,95 @@ def _flatten(recs: DataFrame, user: str, item: str) -> DataFrame:
                            F.col("_rec.rating").cast("double").alias("score"))
 
 
+def top_k_by_dot_product(user_factors: DataFrame, item_ids: np.ndarray, item_matrix: np.ndarray,
+                         k: int, user: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """The k items with the largest dot product with each user's factor vector.
+
+    `user_factors` (id, features) stays distributed; the item factors, whose size the caller
+    has checked, are broadcast once. Each task scores a block of users against all items with
+    one matrix product and keeps only the top k per user (ties: lower item id first), so no
+    user-item pair is ever materialised as a row.
+    """
+    sc = user_factors.sparkSession.sparkContext
+    order = np.argsort(item_ids, kind="stable")
+    shared = sc.broadcast((item_ids[order].astype(np.int64),
+                           item_matrix[order].astype(np.float32)))
+    kk = min(k, len(item_ids))
+    block = max(1, SCORE_BLOCK_CELLS // max(1, len(item_ids)))
+
+    def score(batches):
+        ids, mat = shared.value
+        for pdf in batches:
+            for start in range(0, len(pdf), block):
+                part = pdf.iloc[start:start + block]
+                if part.empty:
+                    continue
+                u = np.stack(part["features"].to_numpy()).astype(np.float32)
+                s = u @ mat.T
+                best = _top_columns(s, kk)
+                best_scores = np.take_along_axis(s, best, axis=1)
+                n = len(part)
+                yield pd.DataFrame({
+                    user: np.repeat(part["id"].to_numpy().astype(np.int64), kk),
+                    "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), n),
+                    item: ids[best.ravel()],
+                    "score": best_scores.ravel().astype(np.float64)})
+
+    schema = f"{user} bigint, rank int, {item} bigint, score double"
+    return user_factors.select("id", "features").mapInPandas(score, schema)
+
+
+def _top_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row, the column indexes of the k largest scores, by score descending and then by
+    column ascending (exact also when scores tie at the k-th place)."""
+    n, m = scores.shape
+    if k >= m:
+        cand = np.tile(np.arange(m), (n, 1))
+    else:
+        cand = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    cand_scores = np.take_along_axis(scores, cand, axis=1)
+    best = np.take_along_axis(cand, np.lexsort((cand, -cand_scores), axis=1), axis=1)
+    if k < m:
+        kth = np.take_along_axis(scores, best[:, -1:], axis=1)
+        # Rows with more columns tied at the k-th score than places left: pick those ties
+        # by lowest column, which argpartition does not promise.
+        for r in np.nonzero((scores >= kth).sum(axis=1) > k)[0]:
+            row = scores[r]
+            cols = np.nonzero(row >= kth[r, 0])[0]
+            best[r] = cols[np.lexsort((cols, -row[cols]))][:k]
+    return best
+
+
+def _item_factors(model: ALSModel):
+    """Item ids and factor matrix when the item count allows shipping them to every task."""
+    factors = model.itemFactors
+    if not row_count_at_most(factors, MAX_BROADCAST_ITEMS):
+        return None
+    pdf = factors.toPandas()
+    return pdf["id"].to_numpy(), np.stack(pdf["features"].to_numpy())
+
+
 def recommend_for(model: ALSModel, users: DataFrame, k: int = 10, user: str = "user_id",
                   item: str = "movie_id") -> DataFrame:
     """The k best items for each user in `users` as (user, rank, item, score) rows.
 
     Users the model never saw get no rows. Items the user already rated are not excluded.
     """
-    return _flatten(model.recommendForUserSubset(users.select(user), k), user, item)
+    items = _item_factors(model)
+    if items is None:
+        return _flatten(model.recommendForUserSubset(users.select(user), k), user, item)
+    wanted = model.userFactors.join(users.select(F.col(user).alias("id")).distinct(), "id",
+                                    "left_semi")
+    return top_k_by_dot_product(wanted, *items, k, user, item)
 
 
 def recommend_all(model: ALSModel, k: int = 10, user: str = "user_id",
                   item: str = "movie_id") -> DataFrame:
     """The k best items for every trained user as (user, rank, item, score) rows."""
-    return _flatten(model.recommendForAllUsers(k), user, item)
+    items = _item_factors(model)
+    if items is None:
+        return _flatten(model.recommendForAllUsers(k), user, item)
+    return top_k_by_dot_product(model.userFactors, *items, k, user, item)
 
 
 def predict_pairs(model: ALSModel, pairs: DataFrame, user: str = "user_id",
