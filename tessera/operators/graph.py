@@ -74,15 +74,16 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: i
                 target: int | None = None, stop_at_target: bool = False):
     """Yield BFS levels 0..max_depth from `source` over directed `edges` (src, dst).
 
-    Edges are hash-partitioned by src and checkpointed once; each level then joins only the
-    frontier to them, broadcasting the frontier when its counted size allows and otherwise
-    shuffling it to the edges' partitioning. Each new level is checkpointed to the shared
-    checkpoint folder, so lineage stays one level deep and a lost executor recomputes at most
-    one step.
+    Edges are spread evenly by a hash of (src, dst) and checkpointed once, so a hub heading a
+    large share of all edges does not make one oversized partition. Each level joins only the
+    frontier to them: broadcast when its counted size allows (the edges are then just
+    scanned), otherwise a shuffle join whose hot keys adaptive execution splits. Each new level
+    is checkpointed to the shared checkpoint folder, so lineage stays one level deep and a lost
+    executor recomputes at most one step.
     """
     checkpoint_root(spark)
     out_edges = (edges.select("src", "dst").where(F.col("src").isNotNull())
-                 .repartition("src").checkpoint())
+                 .repartition("src", "dst").checkpoint())
     frontier, size = spark.createDataFrame([(source,)], "id bigint"), 1
     seen = [frontier]
     yield Level(0, frontier, 1, 0)
