@@ -95,14 +95,20 @@ def attach_by_key(df: DataFrame, dim: DataFrame, key: str,
 
 
 def attach_to_few(few: DataFrame, dim: DataFrame, key: str, bound: int) -> DataFrame:
-    """Left-join dimension columns onto a result known to hold at most `bound` rows.
+    """Left-join dimension columns onto a result known to hold at most `bound` rows (a top-k
+    list, say).
 
-    The dimension is first cut down to the keys of `few` by a semi-join against the broadcast
-    `few` (bounded by construction), then the matching rows, at most `bound` for a dimension
-    keyed uniquely, are broadcast back. The large dimension is only scanned, never shuffled.
+    The few rows are computed once and their keys become an IN filter on the dimension scan,
+    which Parquet uses to skip row groups; only the matching dimension rows are then joined.
+    If `few` turns out larger than `bound`, it falls back to an ordinary dimension join.
     """
-    wanted = dim.join(F.broadcast(few.select(key)), key, "left_semi")
-    return few.join(F.broadcast(wanted), key, "left")
+    rows = few.limit(bound + 1).collect()
+    if len(rows) > bound:
+        return attach_by_key(few, dim, key)
+    spark = few.sparkSession
+    small = spark.createDataFrame(rows, few.schema)
+    keys = sorted({r[key] for r in rows if r[key] is not None})
+    return attach_by_key(small, dim.where(F.col(key).isin(keys)), key)
 
 
 def rows_at_extreme(df: DataFrame, column: str, which: str = "min") -> DataFrame:

@@ -19,9 +19,10 @@ def test_matches_sql(spark, request, job, sql, ordered, which):
     assert_matches(job(spark, tables), tables, sql, ordered=ordered)
 
 
-def test_top_movies_plan_has_no_full_sort(spark, sf_dir):
+def test_top_movies_reads_only_the_needed_titles(spark, sf_dir):
     plan = movies.top_movies_named(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan or "TakeOrdered" in plan
+    assert "PushedFilters: [In(movie_id," in plan
+    assert "SortMergeJoin" not in plan
 
 
 def test_distinct_raters_within_error(spark, odd_dir):

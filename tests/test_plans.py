@@ -50,3 +50,8 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf_dir):
 def test_titles_join_broadcasts_only_the_few(spark, sf_dir):
     plan = _plan(movies.top_movies_named(spark, sf_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_counts_are_combined_before_the_shuffle(spark, sf_dir):
+    plan = _plan(movies.movie_rating_counts(spark, sf_dir))
+    assert "partial_count" in plan
