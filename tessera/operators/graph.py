@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import attach_by_key, attach_to_few, rows_at_extreme, top_k
 from tessera.session import checkpoint_root
 
 # A BFS frontier of at most this many vertex ids is broadcast to the edge scan; a larger one
@@ -158,3 +159,21 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
         F.count(F.when(F.col("src") < F.col("dst"), 1)).alias("n_ab"),
         F.count(F.when(F.col("src") > F.col("dst"), 1)).alias("n_ba"))
     return counts.where((F.col("n_ab") > 0) & (F.col("n_ba") > 0))
+
+
+def most_connected(deg: DataFrame, names: DataFrame, id_col: str = "hero_id",
+                   degree_col: str = "degree") -> DataFrame:
+    """The one vertex of highest degree (ties: lowest id) with its name, NULL if unnamed."""
+    best = top_k(deg, [F.desc(degree_col), F.asc(id_col)], 1, rank_col=None)
+    return attach_to_few(best, names, id_col, 1)
+
+
+def least_connected(deg: DataFrame, names: DataFrame, id_col: str = "hero_id",
+                    degree_col: str = "degree") -> DataFrame:
+    """Every named vertex tied for the lowest degree.
+
+    The minimum is taken over all vertices first; unnamed vertices at the minimum then drop
+    out without the minimum being recomputed, so the result may be empty.
+    """
+    lowest = rows_at_extreme(deg, degree_col, "min")
+    return attach_by_key(lowest, names, id_col, how="inner")

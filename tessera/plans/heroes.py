@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
-from tessera.operators.relational import (attach_by_key, attach_to_few, rows_at_extreme,
-                                          top_k)
 from tessera.tables import read_table
 
 
@@ -41,17 +39,14 @@ def hero_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_popular_hero(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one hero of highest degree (ties: lowest id), with its name or NULL."""
-    best = top_k(hero_degrees(spark, tables_dir), [F.desc("degree"), F.asc("hero_id")], 1,
-                 rank_col=None)
-    return attach_to_few(best, _names(spark, tables_dir), "hero_id", 1).select(
-        "hero_id", "name", "degree")
+    return graph.most_connected(hero_degrees(spark, tables_dir), _names(spark, tables_dir)) \
+        .select("hero_id", "name", "degree")
 
 
 def most_obscure_heroes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named heroes tied for the lowest degree; the minimum includes unnamed heroes."""
-    lowest = rows_at_extreme(hero_degrees(spark, tables_dir), "degree", "min")
-    return attach_by_key(lowest, _names(spark, tables_dir), "hero_id", how="inner").select(
-        "hero_id", "name", "degree")
+    return graph.least_connected(hero_degrees(spark, tables_dir), _names(spark, tables_dir)) \
+        .select("hero_id", "name", "degree")
 
 
 def _default_ends(spark: SparkSession, tables_dir: str) -> tuple[int, int]:
