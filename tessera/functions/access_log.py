@@ -50,3 +50,10 @@ def parsed_log_fields(line: Column | str) -> list[Column]:
         group(8).cast("int").alias("status"),
         F.when(size != "-", size).try_cast("bigint").alias("content_size"),
     ]
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """Start of the UTC hour holding `ts`, whatever the session time zone (date_trunc would
+    cut at local hour boundaries)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_micros(c) / 3_600_000_000) * 3600)

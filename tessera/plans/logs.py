@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.access_log import utc_hour_start
 from tessera.operators import logs
 from tessera.operators.relational import top_k, top_k_per_group
 from tessera.tables import read_table
@@ -30,7 +31,7 @@ def log_distinct_hosts_approx(spark: SparkSession, tables_dir: str,
                               rsd: float = 0.01) -> DataFrame:
     """Approximate distinct hosts per UTC hour of log time."""
     parsed = _parsed(spark, tables_dir).where(F.col("host").isNotNull() & F.col("ts").isNotNull())
-    return (parsed.groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
+    return (parsed.groupBy(utc_hour_start("ts").alias("hour_start"))
             .agg(F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts")))
 
 
@@ -93,7 +94,7 @@ SELECT window_start, CAST(rank AS INT) AS rank, endpoint, n FROM (
 def log_error_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour of log time: well-formed lines, lines with a 5xx status and their share."""
     parsed = _parsed(spark, tables_dir).where(F.col("ts").isNotNull())
-    per_hour = parsed.groupBy(F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    per_hour = parsed.groupBy(utc_hour_start("ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("status").between(500, 599), 1)).alias("n_errors"))
     return (per_hour.withColumn("error_share", F.col("n_errors") / F.col("n_lines"))

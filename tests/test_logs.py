@@ -64,3 +64,13 @@ def test_distinct_hosts_within_error(spark, sf_dir):
              .agg(F.countDistinct("host").alias("d")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[h] - exact[h]) <= 0.1 * exact[h] for h in exact)
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark, sf_dir):
+    before = sorted(tuple(r) for r in logs.log_error_rate_by_hour(spark, sf_dir).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = sorted(tuple(r) for r in logs.log_error_rate_by_hour(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
