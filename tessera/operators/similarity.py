@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.similarity import guarded_cosine
-from tessera.operators.relational import row_count_at_most, top_k, top_k_per_group
+from tessera.operators.relational import top_k, top_k_per_group
 
 # Users with more rating rows than this have their pair generation split over several tasks.
 HOT_USER_ROWS = 50_000
@@ -30,7 +30,8 @@ def hot_keys(rows: DataFrame, user: str, hot_rows: int) -> DataFrame | None:
     counts = rows.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > hot_rows).select(
         user, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts"))
-    if row_count_at_most(hot, 0) or not row_count_at_most(hot, MAX_HOT_USERS):
+    n_hot = hot.limit(MAX_HOT_USERS + 1).count()
+    if n_hot == 0 or n_hot > MAX_HOT_USERS:
         return None
     return hot
 
