@@ -35,6 +35,11 @@ def windowed_counts(parsed: DataFrame, time_col: str, key: str = "endpoint",
                          F.col("w.end").alias("window_end"), key, "n")
 
 
-def rank_window_counts(counts: DataFrame, key: str = "endpoint") -> DataFrame:
-    """All (window, key) rows in one global order: n descending, then window start, key."""
-    return counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc(key))
+def rank_window_counts(counts: DataFrame, key: str = "endpoint",
+                       k: int | None = None) -> DataFrame:
+    """All (window, key) rows in one global order: n descending, then window start, key.
+
+    One ranking across all windows, not one per window; with `k`, only the first k rows.
+    """
+    ranked = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc(key))
+    return ranked.limit(k) if k else ranked
