@@ -40,24 +40,25 @@ def user_self_join(rows: DataFrame, user: str, hot_rows: int, cond) -> DataFrame
     """Self-join `rows` on `user` under `cond(a, b)` (a column condition on the prefixed
     columns a_* and b_*); output columns are the two rows' columns prefixed a_ and b_.
 
-    Rows are hash-partitioned by user once; both sides of the join read that one shuffle, so
-    ordinary users pair without further data movement. A user with n rows yields up to n²/2
-    pairs, all in one task when joined plainly, so users with more than `hot_rows` rows are
-    joined apart: their left rows are spread over ceil(n / hot_rows) salts by a hash and
-    their right rows copied to every salt, and one hot user's pairs are produced by many tasks.
+    Ordinary users' rows are hash-partitioned by user once and both sides of the join read
+    that one shuffle. A user with n rows yields up to n²/2 pairs, all in one task when joined
+    plainly, so users with more than `hot_rows` rows are taken out before that shuffle and
+    joined apart: their left rows are spread over ceil(n / hot_rows) salts by a hash and their
+    right rows copied to every salt, so one hot user's rows and pairs are spread over many
+    tasks.
     """
-    by_user = rows.repartition(user)
     hot = hot_keys(rows, user, hot_rows)
     cols = rows.columns
 
     def plain(df: DataFrame) -> DataFrame:
-        a, b = _prefixed(df, "a_"), _prefixed(df, "b_")
+        by_user = df.repartition(user)
+        a, b = _prefixed(by_user, "a_"), _prefixed(by_user, "b_")
         return a.join(b, (F.col(f"a_{user}") == F.col(f"b_{user}")) & cond)
 
     if hot is None:
-        return plain(by_user)
+        return plain(rows)
     hot = F.broadcast(hot)
-    ordinary = plain(by_user.join(hot, user, "left_anti"))
+    ordinary = plain(rows.join(hot, user, "left_anti"))
     heavy = rows.join(hot, user, "inner")
     a = _prefixed(heavy.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.col("_salts")).cast("int"))
                   .drop("_salts"), "a_")
@@ -92,9 +93,9 @@ def _per_user_item(ratings: DataFrame, user: str, item: str, rating: str) -> Dat
     repeats first keeps the quadratic join as small as the distinct items allow.
     """
     r = F.col(rating).cast("bigint")
-    # Partitioning by user first lets the per-(user, item) sums and the pair join that follows
-    # share one shuffle.
-    return (ratings.where(F.col(rating).isNotNull()).repartition(user)
+    # Grouped by (user, item), not by user alone: a user with a third of all rows still
+    # spreads over many reducers here, and afterwards holds at most one row per item.
+    return (ratings.where(F.col(rating).isNotNull())
             .groupBy(user, item)
             .agg(F.sum(r).alias("s1"), F.sum(r * r).alias("s2"), F.count(F.lit(1)).alias("c")))
 
