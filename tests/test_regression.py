@@ -76,3 +76,19 @@ def test_parse_labeled_points(spark):
                                   "value string")
     got = [tuple(r) for r in parse_labeled_points(lines).collect()]
     assert got == [(1.5, 0.7), (None, 2.0), (None, 3.0), (-0.01, None)]
+
+
+def test_tree_leaves_predict_training_means_and_beat_the_mean(spark, sf_dir):
+    valid, _ = plans.listing_features_split(spark, sf_dir)
+    rows = regression.with_split(valid, "listing_id")
+    train = rows.where("is_train")
+    model = regression.fit_tree(train, "features", "price_per_area", seed=42)
+    fitted = regression.score_holdout(model, train, "features", "listing_id", "price_per_area")
+    leaves = fitted.groupBy("prediction").agg(F.avg("price_per_area").alias("mean")).collect()
+    assert len(leaves) > 1
+    assert all(abs(r.prediction - r["mean"]) <= 1e-6 * max(1.0, abs(r["mean"])) for r in leaves)
+    held = plans.tree_regression_holdout(spark, sf_dir)
+    mean = train.agg(F.avg("price_per_area")).first()[0]
+    err = held.agg(F.avg((F.col("prediction") - F.col("price_per_area")) ** 2).alias("tree"),
+                   F.avg((F.lit(mean) - F.col("price_per_area")) ** 2).alias("base")).first()
+    assert err.tree < err.base
