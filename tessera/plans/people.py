@@ -19,9 +19,11 @@ def people_under_21(spark: SparkSession, tables_dir: str, bound: int = 21) -> Da
 
 
 def people_age_plus_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each person's name beside their age plus ten (NULL stays NULL)."""
+    """Each person's name beside their age plus ten (NULL stays NULL; an age so large that
+    adding ten overflows gives NULL instead of failing the job)."""
     persons = read_table(spark, tables_dir, "persons", "person_id", "name", "age")
-    return persons.select("person_id", "name", (F.col("age") + 10).alias("age_plus_10"))
+    return persons.select("person_id", "name",
+                          F.try_add(F.col("age"), F.lit(10)).alias("age_plus_10"))
 
 
 def people_count_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
