@@ -73,3 +73,10 @@ def test_keyed_text_files(spark):
     rows = sorted(tuple(r) for r in read_keyed_text(spark, d, "book_id").collect())
     assert rows == [(12, ""), (12, "\tindented "), (12, "first line"), (40, "other")]
     assert read_lines(spark, os.path.join(d, "12.txt")).count() == 3
+
+
+def test_parse_records_picks_fields_by_index(spark):
+    lines = spark.createDataFrame([("ST1|18000101|TMIN|-40|x",)], "value string")
+    got = parse_records(lines, {"element": (2, "string"), "value": (3, "int"),
+                                "station": (0, "string")}, sep="|").collect()
+    assert [tuple(r) for r in got] == [("TMIN", -40, "ST1")]
