@@ -132,3 +132,15 @@ def test_latest_per_key_matches_python(spark, rows):
         best[(u, m)] = max(best.get((u, m), (t, r)), (t, r))
     want = sorted((u, m, r, t) for (u, m), (t, r) in best.items())
     assert got == want
+
+
+@SETTINGS
+@given(RATINGS, st.integers(1, 6))
+def test_similar_to_equals_filtering_all_pairs(spark, rows, movie):
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int")
+    everything = similarity.item_cosine(df).collect()
+    want = sorted((r.movie2 if r.movie1 == movie else r.movie1, round(r.score, 12), r.n_pairs)
+                  for r in everything if movie in (r.movie1, r.movie2))
+    got = sorted((r.movie_id, round(r.score, 12), r.n_pairs)
+                 for r in similarity.similar_to(df, movie).collect())
+    assert got == want
