@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import row_count_at_most
+from tessera.session import checkpoint_root
 
 # Item factors are shipped to every task when there are at most this many items
 # (rank 10: about 50 bytes per item). Beyond it MLlib's blocked scoring is used.
@@ -20,14 +21,21 @@ SCORE_BLOCK_CELLS = 8_000_000
 
 def fit_recommender(ratings: DataFrame, seed: int, rank: int = 10, max_iter: int = 5,
                     reg: float = 0.01, user: str = "user_id", item: str = "movie_id",
-                    rating: str = "rating") -> ALSModel:
+                    rating: str = "rating", blocks: int | None = None) -> ALSModel:
     """Fit ALS on the rows with a non-NULL rating.
 
     Ids must fit in 32 bits (an ALS requirement). Factors are solved block by block across
-    the cluster; `seed` fixes the initial factors.
+    the cluster; by default there are as many user and item blocks as the cluster's default
+    parallelism (at least 10), so block size does not grow with the data on a larger cluster.
+    `seed` fixes the initial factors. Long runs checkpoint every 10 iterations to the shared
+    checkpoint folder.
     """
+    spark = ratings.sparkSession
+    checkpoint_root(spark)
+    n_blocks = blocks or max(10, spark.sparkContext.defaultParallelism)
     als = ALS(userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=max_iter,
-              regParam=reg, seed=seed, coldStartStrategy="drop", implicitPrefs=False)
+              regParam=reg, seed=seed, coldStartStrategy="drop", implicitPrefs=False,
+              numUserBlocks=n_blocks, numItemBlocks=n_blocks, checkpointInterval=10)
     return als.fit(ratings.where(F.col(rating).isNotNull()).select(user, item, rating))
 
 
