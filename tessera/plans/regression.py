@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import regression
+from tessera.session import scratch_path
 from tessera.tables import read_table
 
 LISTING_FEATURES = ("house_age", "distance_to_station", "convenience_stores")
@@ -42,10 +43,15 @@ def listing_features_split(spark: SparkSession,
     return valid.select("listing_id", "features", "price_per_area"), bad
 
 
-def listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_features(spark: SparkSession, tables_dir: str,
+                     quarantine_path: str | None = None) -> DataFrame:
     """House features [age, station distance, store count] and price, for rows with all
-    three features; rows missing one are set aside (see listing_features_split)."""
-    return listing_features_split(spark, tables_dir)[0]
+    three features. Rows missing a feature are written, with their listing_id and the names of
+    the missing features, to the Parquet folder `quarantine_path` (default: a new folder under
+    the shared checkpoint folder) instead of failing the job or vanishing."""
+    valid, bad = listing_features_split(spark, tables_dir)
+    bad.write.mode("overwrite").parquet(quarantine_path or scratch_path(spark, "quarantine"))
+    return valid
 
 
 def tree_regression_holdout(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:

@@ -92,3 +92,14 @@ def test_tree_leaves_predict_training_means_and_beat_the_mean(spark, sf_dir):
     err = held.agg(F.avg((F.col("prediction") - F.col("price_per_area")) ** 2).alias("tree"),
                    F.avg((F.lit(mean) - F.col("price_per_area")) ** 2).alias("base")).first()
     assert err.tree < err.base
+
+
+def test_listing_quarantine_is_written(spark, odd_dir):
+    import os
+    import tempfile
+    path = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "q")
+    valid = plans.listing_features(spark, odd_dir, quarantine_path=path)
+    bad = spark.read.parquet(path)
+    total = spark.read.parquet(os.path.join(odd_dir, "listings.parquet")).count()
+    assert valid.count() + bad.count() == total
+    assert bad.where("listing_id IS NULL OR size(missing_features) = 0").count() == 0
