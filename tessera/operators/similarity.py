@@ -36,9 +36,9 @@ def hot_keys(rows: DataFrame, user: str, hot_rows: int) -> DataFrame | None:
     return hot
 
 
-def user_self_join(rows: DataFrame, user: str, hot_rows: int, cond) -> DataFrame:
-    """Self-join `rows` on `user` under `cond(a, b)` (a column condition on the prefixed
-    columns a_* and b_*); output columns are the two rows' columns prefixed a_ and b_.
+def user_self_join(rows: DataFrame, user: str, hot_rows: int, cond: Column) -> DataFrame:
+    """Self-join `rows` on `user` under the extra condition `cond`, written on the prefixed
+    columns a_* and b_*; output columns are the two rows' columns prefixed a_ and b_.
 
     Ordinary users' rows are hash-partitioned by user once and both sides of the join read
     that one shuffle. A user with n rows yields up to n²/2 pairs, all in one task when joined
