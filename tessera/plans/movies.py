@@ -172,3 +172,27 @@ FROM (SELECT c.movie_id, c.n, unnest(list_distinct(m.genres)) AS genre
       JOIN movies m ON m.movie_id = c.movie_id)
 GROUP BY genre ORDER BY n_ratings DESC, genre
 """
+
+
+def movie_rating_trend(spark: SparkSession, tables_dir: str, min_ratings: int = 5) -> DataFrame:
+    """Per movie and UTC calendar month of rated_at: non-NULL ratings and their mean, for
+    months with at least `min_ratings` of them; ordered by movie, then month.
+
+    The month is derived with date arithmetic on the epoch day, so it does not depend on the
+    session time zone.
+    """
+    ratings = read_table(spark, tables_dir, "ratings", "movie_id", "rating", "rated_at")
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.col("rated_at") / 86400).cast("int"))
+    monthly = (ratings.where(F.col("rating").isNotNull())
+               .groupBy("movie_id", F.trunc(day, "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")))
+    return monthly.where(F.col("n_ratings") >= min_ratings).orderBy("movie_id", "month")
+
+
+MOVIE_RATING_TREND_SQL = """
+SELECT movie_id, CAST(date_trunc('month', to_timestamp(rated_at)) AS DATE) AS month,
+       count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM ratings WHERE rating IS NOT NULL
+GROUP BY movie_id, month HAVING count(*) >= 5 ORDER BY movie_id, month
+"""

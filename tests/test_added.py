@@ -7,6 +7,7 @@ from tests.oracle import assert_matches
 CASES = [
     (movies.user_rating_stats, movies.USER_RATING_STATS_SQL, True),
     (movies.genre_popularity, movies.GENRE_POPULARITY_SQL, True),
+    (movies.movie_rating_trend, movies.MOVIE_RATING_TREND_SQL, True),
     (weather.station_monthly_precipitation, weather.STATION_MONTHLY_PRECIPITATION_SQL, True),
     (heroes.hero_mutual_neighbours, heroes.HERO_MUTUAL_NEIGHBOURS_SQL, False),
     (logs.log_error_rate_by_hour, logs.LOG_ERROR_RATE_BY_HOUR_SQL, True),
