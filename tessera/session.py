@@ -39,11 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session (one machine, so any folder is shared) without the setting gets
     a fresh folder of its own.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext; only the setting can name the folder.
+        sc = None
+    if sc is not None:
+        root = sc.getCheckpointDir() or root
+        if not root and sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+            root = sc.getCheckpointDir()
     if not root:
         raise ValueError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
