@@ -25,14 +25,16 @@ def parse_adjacency(lines: DataFrame, text_col: str = "value", id_col: str = "he
     """One row per line: the heading id and the array of neighbour ids on that line.
 
     Lines split on runs of whitespace; empty tokens from leading or trailing spaces are
-    dropped. A line with only an id has an empty array; a blank line gives no row.
+    dropped. A line with only an id has an empty array; a blank line, or one whose first token
+    is not an integer id, gives no row; a neighbour token that is not an integer is skipped.
     """
     toks = F.filter(F.split(F.col(text_col), r"\s+"), lambda t: t != F.lit(""))
     parsed = lines.select(toks.alias("_t")).where(F.size("_t") > 0)
+    ids = F.transform(F.slice("_t", 2, F.size("_t")), lambda t: t.try_cast("bigint"))
     return parsed.select(
         F.col("_t")[0].try_cast("bigint").alias(id_col),
-        F.transform(F.slice("_t", 2, F.size("_t")), lambda t: t.try_cast("bigint"))
-        .alias(neighbors_col)).where(F.col(id_col).isNotNull())
+        F.filter(ids, lambda x: x.isNotNull()).alias(neighbors_col)
+    ).where(F.col(id_col).isNotNull())
 
 
 def to_edges(adj: DataFrame, id_col: str = "hero_id",

@@ -18,7 +18,8 @@ def split_bucket(key: Column | str, seed: int = 42) -> Column:
     on the same side, and the same rule is easy to state in SQL.
     """
     k = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
+    # A NULL key hashes like an empty one, so every row lands on one side.
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(k.cast("string"), F.lit(""))))
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
 
 

@@ -78,3 +78,10 @@ def test_bfs_matches_python_bfs(spark):
     got = {r.hero_id: r.distance for r in
            graph.bfs_distances(spark, _edges(spark, pairs), 0).collect()}
     assert got == dist
+
+
+def test_junk_tokens_are_skipped(spark):
+    # made-up malformed lines
+    adj = _adj(spark, ["7 8 x9 9", "abc 1 2", "   ", "3"])
+    got = {r.hero_id: sorted(r.neighbors) for r in adj.collect()}
+    assert got == {7: [8, 9], 3: []}
