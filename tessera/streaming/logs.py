@@ -104,15 +104,20 @@ def append_parquet(rows: DataFrame, name: str, out_dir: str, checkpoint_dir: str
 
 
 def status_counts_query(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
-                        name: str = "log_status_counts", **trigger) -> StreamingQuery:
-    """Running count of lines per HTTP status since the start (malformed lines: NULL)."""
-    counts = logs.status_counts(parsed_log_stream(spark, log_dir))
+                        name: str = "log_status_counts", fmt: str = "parquet",
+                        **trigger) -> StreamingQuery:
+    """Running count of lines per HTTP status since the start (malformed lines: NULL).
+
+    `fmt` is "parquet" for log-record files or "text" for raw log files (see
+    parsed_log_stream); the other stream jobs take it too.
+    """
+    counts = logs.status_counts(parsed_log_stream(spark, log_dir, fmt=fmt))
     return publish_complete(counts, name, out_dir, checkpoint_dir, **trigger)
 
 
 def endpoint_window_rank_query(spark: SparkSession, log_dir: str, out_dir: str,
                                checkpoint_dir: str, time_col: str = "arrived_at",
-                               name: str = "log_endpoint_window_rank",
+                               name: str = "log_endpoint_window_rank", fmt: str = "parquet",
                                **trigger) -> StreamingQuery:
     """Hits per endpoint in 30 s windows sliding by 10 s, all rows ranked by count.
 
@@ -120,22 +125,23 @@ def endpoint_window_rank_query(spark: SparkSession, log_dir: str, out_dir: str,
     in the line). No window is ever closed, so late lines still count; state grows with the
     number of windows.
     """
-    counts = logs.windowed_counts(parsed_log_stream(spark, log_dir), time_col)
+    counts = logs.windowed_counts(parsed_log_stream(spark, log_dir, fmt=fmt), time_col)
     return publish_complete(logs.rank_window_counts(counts), name, out_dir, checkpoint_dir,
                             **trigger)
 
 
 def endpoint_windows_query(spark: SparkSession, log_dir: str, out_dir: str,
                            checkpoint_dir: str, time_col: str = "ts",
-                           name: str = "log_endpoint_windows", **trigger) -> StreamingQuery:
+                           name: str = "log_endpoint_windows", fmt: str = "parquet",
+                           **trigger) -> StreamingQuery:
     """Hits per endpoint in 30 s windows sliding by 10 s on `time_col`, published whole."""
-    counts = logs.windowed_counts(parsed_log_stream(spark, log_dir), time_col)
+    counts = logs.windowed_counts(parsed_log_stream(spark, log_dir, fmt=fmt), time_col)
     return publish_complete(counts, name, out_dir, checkpoint_dir, **trigger)
 
 
 def watermarked_windows_query(spark: SparkSession, log_dir: str, out_dir: str,
                               checkpoint_dir: str, lateness: str = "15 minutes",
-                              name: str = "log_windows_with_watermark",
+                              name: str = "log_windows_with_watermark", fmt: str = "parquet",
                               **trigger) -> StreamingQuery:
     """Sliding-window endpoint counts on log time with bounded state.
 
@@ -143,15 +149,15 @@ def watermarked_windows_query(spark: SparkSession, log_dir: str, out_dir: str,
     when the watermark passes its end, and its state is then dropped; lines older than the
     watermark are dropped as too late.
     """
-    parsed = parsed_log_stream(spark, log_dir).withWatermark("ts", lateness)
+    parsed = parsed_log_stream(spark, log_dir, fmt=fmt).withWatermark("ts", lateness)
     counts = logs.windowed_counts(parsed, "ts")
     return append_parquet(counts, name, out_dir, checkpoint_dir, **trigger)
 
 
 def archive_query(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
-                  name: str = "log_archive", **trigger) -> StreamingQuery:
+                  name: str = "log_archive", fmt: str = "parquet", **trigger) -> StreamingQuery:
     """Parse arriving lines and append them to a Parquet folder, exactly once."""
-    parsed = parsed_log_stream(spark, log_dir).drop("arrived_at")
+    parsed = parsed_log_stream(spark, log_dir, fmt=fmt).drop("arrived_at")
     return append_parquet(parsed, name, out_dir, checkpoint_dir, **trigger)
 
 

@@ -109,3 +109,14 @@ def test_watermark_drops_late_lines(spark):
     a = [r for r in rows if r.endpoint == "/a"]
     assert len(a) == 3 and all(r.n == 1 for r in a)
     assert {r.endpoint for r in rows} <= {"/a", "/b"}
+
+
+def test_status_counts_from_raw_text_files(spark):
+    incoming, out, ckpt = _dirs()
+    os.makedirs(incoming)
+    with open(os.path.join(incoming, "access-1.log"), "w") as fh:
+        fh.write("\n".join(LINES) + "\n")
+    _wait(stream.status_counts_query(spark, incoming, out, ckpt, name="t_text_status",
+                                     fmt="text"))
+    got = {r.status: r.n for r in stream.read_published(spark, out).collect()}
+    assert got == {200: 3, 404: 1, 500: 1, None: 1}
