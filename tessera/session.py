@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC for all timestamp arithmetic, adaptive execution
 # for runtime coalescing and skew splitting, removal of checkpoint files once their data is
-# no longer referenced, and no web UI.
+# no longer referenced, Arrow for the few bounded transfers to pandas, and no web UI.
 DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
