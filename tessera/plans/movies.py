@@ -22,7 +22,8 @@ def top_movies_named(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     """The k most rated movies with their titles, ranked 1..k (ties by lower movie id).
 
     The ranking is a per-partition top-k; titles are then fetched for just those k ids, so the
-    catalogue is scanned once and never shuffled.
+    catalogue is scanned once and never shuffled. Standalone:
+    `python -m tessera top_movies_named TABLES_DIR`.
     """
     ratings = read_table(spark, tables_dir, "ratings", "user_id", "movie_id")
     movies = read_table(spark, tables_dir, "movies", "movie_id", "title")
