@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import attach_by_key, attach_to_few, rows_at_extreme, top_k
-from tessera.session import checkpoint_root
+from tessera.session import scratch_path
 
 # A BFS frontier of at most this many vertex ids is broadcast to the edge scan; a larger one
 # is shuffled to the edges' partitioning instead.
@@ -77,16 +77,18 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: i
                 target: int | None = None, stop_at_target: bool = False):
     """Yield BFS levels 0..max_depth from `source` over directed `edges` (src, dst).
 
-    Edges are spread evenly by a hash of (src, dst) and checkpointed once, so a hub heading a
-    large share of all edges does not make one oversized partition. Each level joins only the
-    frontier to them: broadcast when its counted size allows (the edges are then just
-    scanned), otherwise a shuffle join whose hot keys adaptive execution splits. Each new level
-    is checkpointed to the shared checkpoint folder, so lineage stays one level deep and a lost
-    executor recomputes at most one step.
+    Edges are spread evenly by a hash of (src, dst) and written once as a table under the
+    shared checkpoint folder, so a hub heading a large share of all edges does not make one
+    oversized partition. Each level joins only the frontier to them: broadcast when its counted
+    size allows (the edges are then just scanned), otherwise a shuffle join whose hot keys
+    adaptive execution splits. Each new level is written there too and read back, so lineage
+    stays one level deep, a lost executor recomputes at most one step, and the level's size
+    comes from the Parquet footers.
     """
-    checkpoint_root(spark)
-    out_edges = (edges.select("src", "dst").where(F.col("src").isNotNull())
-                 .repartition("src", "dst").checkpoint())
+    work = scratch_path(spark, "bfs")
+    edges.select("src", "dst").where(F.col("src").isNotNull()) \
+        .repartition("src", "dst").write.parquet(f"{work}/edges")
+    out_edges = spark.read.parquet(f"{work}/edges")
     frontier, size = spark.createDataFrame([(source,)], "id bigint"), 1
     seen = [frontier]
     yield Level(0, frontier, 1, 0)
@@ -103,7 +105,8 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: i
         visited = seen[0]
         for earlier in seen[1:]:
             visited = visited.unionByName(earlier)
-        new = reached.join(visited, "id", "left_anti").checkpoint()
+        reached.join(visited, "id", "left_anti").write.parquet(f"{work}/level={depth}")
+        new = spark.read.parquet(f"{work}/level={depth}")
         if target is None:
             size, hits, frontier = new.count(), 0, new
         else:
