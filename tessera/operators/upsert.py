@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tessera.operators.relational import MAX_BROADCAST_ROWS, row_count_at_most
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest `order` values, compared left to right.
@@ -46,19 +48,33 @@ def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame,
-                 keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+                 keys: Sequence[str], order: Sequence[str],
+                 max_broadcast_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Upsert `updates` into the table at `table_path`, the greatest `order` winning per key.
 
     Returns the new snapshot. Re-merging rows already merged, or any subset of them, leaves
-    the content unchanged; a stored row is replaced only by a row that orders after it.
+    the content unchanged; a stored row is replaced only by a row that orders after it. Keys
+    must not be NULL.
+
+    Only stored rows whose key occurs in `updates` take part in the per-key aggregate; the
+    others are copied through by an anti-join, so the stored table is scanned and rewritten
+    but only the touched keys are shuffled. The update keys are broadcast when their counted
+    number allows, so then the stored table is not shuffled at all.
     """
     snapshots = _versions(spark, table_path)
     if snapshots is None:
-        version, combined = 1, updates
+        version, merged = 1, latest_per_key(updates, keys, order)
     else:
         newest = snapshots.agg(F.max("version")).first()[0]
         current = snapshots.where(F.col("version") == newest).drop("version")
-        version, combined = newest + 1, current.unionByName(updates.select(*current.columns))
-    merged = latest_per_key(combined, keys, order)
+        updates = updates.select(*current.columns)
+        touched_keys = updates.select(*keys).distinct()
+        if row_count_at_most(touched_keys, max_broadcast_keys):
+            touched_keys = F.broadcast(touched_keys)
+        untouched = current.join(touched_keys, list(keys), "left_anti")
+        touched = current.join(touched_keys, list(keys), "left_semi")
+        version = newest + 1
+        merged = untouched.unionByName(
+            latest_per_key(touched.unionByName(updates), keys, order))
     merged.write.parquet(f"{table_path.rstrip('/')}/version={version}")
     return read_latest(spark, table_path)
