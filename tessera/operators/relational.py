@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when its row count is at most this; above it the join
-# shuffles both sides by key instead.
+# A dimension side is broadcast only when it has at most this many rows and its payload is at
+# most MAX_BROADCAST_BYTES; above either the join shuffles both sides by key instead.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 ColumnOrName = Column | str
 
@@ -80,16 +81,30 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when `df` has at most `max_rows` rows whose payload (string and binary bytes plus
+    8 bytes per other value) is at most `max_bytes`; measured in one pass over at most
+    max_rows + 1 rows."""
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+             if f.dataType.typeName() in ("string", "binary") else F.lit(8)
+             for f in df.schema.fields]
+    width = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)),
+                                         F.coalesce(F.sum(width), F.lit(0))).collect()[0]
+    return n <= max_rows and size <= max_bytes
+
+
 def attach_by_key(df: DataFrame, dim: DataFrame, key: str,
                   max_broadcast_rows: int = MAX_BROADCAST_ROWS, how: str = "left") -> DataFrame:
     """Join the columns of a dimension keyed by `key`: a left join by default (rows without a
     match get NULLs), or `how="inner"` to drop them.
 
     The dimension is expected to hold each key once (a lookup, not a fan-out). It is broadcast
-    only after its row count is checked against `max_broadcast_rows`; a larger dimension is
-    joined by shuffling both sides on the key.
+    only after its row count and payload bytes are measured (`fits_broadcast`); a larger
+    dimension is joined by shuffling both sides on the key.
     """
-    if row_count_at_most(dim, max_broadcast_rows):
+    if fits_broadcast(dim, max_broadcast_rows):
         dim = F.broadcast(dim)
     return df.join(dim, key, how)
 

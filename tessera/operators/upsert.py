@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tessera.operators.relational import MAX_BROADCAST_ROWS, row_count_at_most
+from tessera.operators.relational import MAX_BROADCAST_ROWS, fits_broadcast
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -58,8 +58,8 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame,
 
     Only stored rows whose key occurs in `updates` take part in the per-key aggregate; the
     others are copied through by an anti-join, so the stored table is scanned and rewritten
-    but only the touched keys are shuffled. The update keys are broadcast when their counted
-    number allows, so then the stored table is not shuffled at all.
+    but only the touched keys are shuffled. The update keys are broadcast when their measured
+    count and size allow, so then the stored table is not shuffled at all.
     """
     snapshots = _versions(spark, table_path)
     if snapshots is None:
@@ -69,7 +69,7 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame,
         current = snapshots.where(F.col("version") == newest).drop("version")
         updates = updates.select(*current.columns)
         touched_keys = updates.select(*keys).distinct()
-        if row_count_at_most(touched_keys, max_broadcast_keys):
+        if fits_broadcast(touched_keys, max_broadcast_keys):
             touched_keys = F.broadcast(touched_keys)
         untouched = current.join(touched_keys, list(keys), "left_anti")
         touched = current.join(touched_keys, list(keys), "left_semi")

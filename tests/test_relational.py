@@ -47,3 +47,10 @@ def test_rows_at_extreme_keeps_ties(spark):
     low = sorted(r.id for r in relational.rows_at_extreme(df, "degree", "min").collect())
     high = sorted(r.id for r in relational.rows_at_extreme(df, "degree", "max").collect())
     assert (low, high) == ([3, 4], [1, 2])
+
+
+def test_fits_broadcast_measures_rows_and_bytes(spark):
+    df = spark.createDataFrame([(1, "abc"), (2, None), (3, "é")], "id long, name string")
+    assert relational.fits_broadcast(df, 3, 8 * 3 + 5)
+    assert not relational.fits_broadcast(df, 2, 10_000)
+    assert not relational.fits_broadcast(df, 3, 8 * 3 + 4)
