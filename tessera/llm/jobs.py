@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontamination, language, mixing, near_duplicates, pseudonyms,
+from tessera.llm import (decontamination, language, mixing, near_duplicates, neighbours, pseudonyms,
                          quality, secrets, token_counts, toxicity)
 from tessera.llm.texts import fold
 from tessera.tables import read_table
@@ -70,3 +70,9 @@ def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens in every document."""
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(spark, embeddings, F.col("vec_id") % 50 == 0)
