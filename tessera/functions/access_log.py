@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 # The whole well-formed line; groups: host, ident, user, time, method, endpoint, protocol,
 # status, size.
-LOG_LINE = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
+LOG_LINE = (r'(?s)^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
             r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)(?: .*)?$')
 # Layout of the bracketed local time with its UTC offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # Joins the captured groups into one string, so the line is matched once rather than once per
-# field. U+0001 cannot occur inside a group, which holds no control characters.
-_SEP = "\u0001"
+# field. A line break is white space, so no group can hold one.
+_SEP = "\n"
 _GROUPS = _SEP.join(f"${i}" for i in range(1, 10))
 
 PARSED_FIELDS = ("host", "ts", "method", "endpoint", "protocol", "status", "content_size")
@@ -47,7 +47,7 @@ def parsed_log_fields(line: Column | str) -> list[Column]:
         group(5).alias("method"),
         group(6).alias("endpoint"),
         group(7).alias("protocol"),
-        group(8).cast("int").alias("status"),
+        group(8).try_cast("int").alias("status"),
         F.when(size != "-", size).try_cast("bigint").alias("content_size"),
     ]
 

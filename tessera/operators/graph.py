@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from tessera.operators.relational import attach_by_key, attach_to_few, rows_at_extreme, top_k
 from tessera.session import scratch_path
 
-# A BFS frontier of at most this many vertex ids is broadcast to the edge scan; a larger one
-# is shuffled to the edges' partitioning instead.
-MAX_BROADCAST_FRONTIER = 1_000_000
 
 
 def parse_adjacency(lines: DataFrame, text_col: str = "value", id_col: str = "hero_id",
@@ -93,9 +90,7 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: i
     seen = [frontier]
     yield Level(0, frontier, 1, 0)
     for depth in range(1, max_depth + 1):
-        # The frontier's size was counted when it was made, so the broadcast is size-checked.
-        front = F.broadcast(frontier) if size <= MAX_BROADCAST_FRONTIER else frontier
-        step = out_edges.join(front, out_edges["src"] == front["id"], "left_semi")
+        step = out_edges.join(frontier, out_edges["src"] == frontier["id"], "left_semi")
         targets = step.select(F.col("dst").alias("id")).where(F.col("id").isNotNull())
         if target is None:
             reached = targets.distinct()
@@ -170,7 +165,7 @@ def most_connected(deg: DataFrame, names: DataFrame, id_col: str = "hero_id",
                    degree_col: str = "degree") -> DataFrame:
     """The one vertex of highest degree (ties: lowest id) with its name, NULL if unnamed."""
     best = top_k(deg, [F.desc(degree_col), F.asc(id_col)], 1, rank_col=None)
-    return attach_to_few(best, names, id_col, 1)
+    return attach_to_few(best, names, id_col)
 
 
 def least_connected(deg: DataFrame, names: DataFrame, id_col: str = "hero_id",

@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it has at most this many rows and its payload is at
-# most MAX_BROADCAST_BYTES; above either the join shuffles both sides by key instead.
-MAX_BROADCAST_ROWS = 2_000_000
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-
 ColumnOrName = Column | str
 
 
@@ -76,54 +71,22 @@ def rows_of_smallest_keys(df: DataFrame, key: str, k: int) -> DataFrame:
     return ranked.where(F.col("_key_rank") <= k).drop("_key_rank")
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when `df` has at most `limit` rows; reads no more than limit + 1 of them."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """True when `df` has at most `max_rows` rows whose payload (string and binary bytes plus
-    8 bytes per other value) is at most `max_bytes`; measured in one pass over at most
-    max_rows + 1 rows."""
-    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
-             if f.dataType.typeName() in ("string", "binary") else F.lit(8)
-             for f in df.schema.fields]
-    width = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
-    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)),
-                                         F.coalesce(F.sum(width), F.lit(0))).collect()[0]
-    return n <= max_rows and size <= max_bytes
-
-
-def attach_by_key(df: DataFrame, dim: DataFrame, key: str,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS, how: str = "left") -> DataFrame:
+def attach_by_key(df: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join the columns of a dimension keyed by `key`: a left join by default (rows without a
     match get NULLs), or `how="inner"` to drop them.
 
-    The dimension is expected to hold each key once (a lookup, not a fan-out). It is broadcast
-    only after its row count and payload bytes are measured (`fits_broadcast`); a larger
-    dimension is joined by shuffling both sides on the key.
+    The dimension is expected to hold each key once (a lookup, not a fan-out). Spark broadcasts it
+    if its real size allows and shuffles both sides otherwise.
     """
-    if fits_broadcast(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
     return df.join(dim, key, how)
 
 
-def attach_to_few(few: DataFrame, dim: DataFrame, key: str, bound: int) -> DataFrame:
-    """Left-join dimension columns onto a result known to hold at most `bound` rows (a top-k
-    list, say).
+def attach_to_few(few: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left-join dimension columns onto a short result, such as a top-k list.
 
-    The few rows are computed once and their keys become an IN filter on the dimension scan,
-    which Parquet uses to skip row groups; only the matching dimension rows are then joined.
-    If `few` turns out larger than `bound`, it falls back to an ordinary dimension join.
+    A semi-join first cuts the dimension to the keys at hand, so that the rest of it is not shuffled.
     """
-    rows = few.limit(bound + 1).collect()
-    if len(rows) > bound:
-        return attach_by_key(few, dim, key)
-    spark = few.sparkSession
-    small = spark.createDataFrame(rows, few.schema)
-    keys = sorted({r[key] for r in rows if r[key] is not None})
-    return attach_by_key(small, dim.where(F.col(key).isin(keys)), key)
+    return attach_by_key(few, dim.join(few.select(key), key, "left_semi"), key)
 
 
 def rows_at_extreme(df: DataFrame, column: str, which: str = "min") -> DataFrame:

@@ -9,76 +9,52 @@ from pyspark.sql import functions as F
 from tessera.functions.similarity import guarded_cosine
 from tessera.operators.relational import top_k, top_k_per_group
 
-# Users with more rating rows than this have their pair generation split over several tasks.
-HOT_USER_ROWS = 50_000
-# At most this many hot users are broadcast to the salting step; beyond it the split is left
-# to adaptive execution's skew-join handling.
-MAX_HOT_USERS = 100_000
+# Rating rows of one user that are paired with each other in one piece of work.
+BLOCK_ROWS = 5_000
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
 
 
-def hot_keys(rows: DataFrame, user: str, hot_rows: int) -> DataFrame | None:
-    """Users with more than `hot_rows` rows and the number of splits each needs, or None when
-    there are none or too many to broadcast (adaptive skew-join splitting then applies).
+def in_blocks(rows: DataFrame, user: str, block_rows: int) -> DataFrame:
+    """`rows` once for every two of their user's blocks that they belong to: columns _low, _high, _block.
 
-    Counting rows per user is a partial count before a shuffle of one number per user and
-    partition, so finding hot users costs little next to the join it protects.
+    A user with n rows has ceil(n / block_rows) blocks, which most users have one of.
     """
-    counts = rows.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_rows).select(
-        user, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts"))
-    n_hot = hot.limit(MAX_HOT_USERS + 1).count()
-    if n_hot == 0 or n_hot > MAX_HOT_USERS:
-        return None
-    return hot
+    blocks = rows.groupBy(user).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("_blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other")
+    return (rows.join(blocks, user)
+            .select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_blocks").alias("_block"), other)
+            .select(*rows.columns, "_block", F.least("_block", "_other").alias("_low"),
+                    F.greatest("_block", "_other").alias("_high")))
 
 
-def user_self_join(rows: DataFrame, user: str, hot_rows: int, cond: Column) -> DataFrame:
+def user_self_join(rows: DataFrame, user: str, block_rows: int, cond: Column) -> DataFrame:
     """Self-join `rows` on `user` under the extra condition `cond`, written on the prefixed
     columns a_* and b_*; output columns are the two rows' columns prefixed a_ and b_.
 
-    Ordinary users' rows are hash-partitioned by user once and both sides of the join read
-    that one shuffle. A user with n rows yields up to n²/2 pairs, all in one task when joined
-    plainly, so users with more than `hot_rows` rows are taken out before that shuffle and
-    joined apart: their left rows are spread over ceil(n / hot_rows) salts by a hash and their
-    right rows copied to every salt, so one hot user's rows and pairs are spread over many
-    tasks.
+    A user with n rows yields up to n²/2 pairs. Rows are joined block by block, so both sides of
+    a very active user are spread over tasks and no group has more than the pairs of two blocks.
     """
-    hot = hot_keys(rows, user, hot_rows)
-    cols = rows.columns
-
-    def plain(df: DataFrame) -> DataFrame:
-        by_user = df.repartition(user)
-        a, b = _prefixed(by_user, "a_"), _prefixed(by_user, "b_")
-        return a.join(b, (F.col(f"a_{user}") == F.col(f"b_{user}")) & cond)
-
-    if hot is None:
-        return plain(rows)
-    hot = F.broadcast(hot)
-    ordinary = plain(rows.join(hot, user, "left_anti"))
-    heavy = rows.join(hot, user, "inner")
-    a = _prefixed(heavy.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.col("_salts")).cast("int"))
-                  .drop("_salts"), "a_")
-    b = _prefixed(heavy.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-                  .drop("_salts"), "b_")
-    salted = a.join(b, (F.col(f"a_{user}") == F.col(f"b_{user}"))
-                    & (F.col("a__salt") == F.col("b__salt")) & cond)
-    out = [f"a_{c}" for c in cols] + [f"b_{c}" for c in cols]
-    return ordinary.select(*out).unionByName(salted.select(*out))
+    blocks = in_blocks(rows, user, block_rows)
+    a, b = _prefixed(blocks, "a_"), _prefixed(blocks, "b_")
+    same = (F.col("a__low") == F.col("b__low")) & (F.col("a__high") == F.col("b__high"))
+    # Two blocks' group joins across them; pairs inside a block come from its own group.
+    across = (F.col("a__low") == F.col("a__high")) | (F.col("a__block") != F.col("b__block"))
+    pairs = a.join(b, (F.col(f"a_{user}") == F.col(f"b_{user}")) & same & across & cond)
+    return pairs.select(*[f"{side}_{c}" for side in "ab" for c in rows.columns])
 
 
 def co_rating_pairs(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
-                    rating: str = "rating", hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+                    rating: str = "rating", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every pair of rating rows (a, b) by one user with a.item < b.item, row by row.
 
     Repeated rows and re-ratings are separate rows and so make extra pairs; NULL ratings are
     carried. Rows on the same item never pair.
     """
     rows = ratings.select(user, item, rating)
-    pairs = user_self_join(rows, user, hot_rows, F.col(f"a_{item}") < F.col(f"b_{item}"))
+    pairs = user_self_join(rows, user, block_rows, F.col(f"a_{item}") < F.col(f"b_{item}"))
     return pairs.select(F.col(f"a_{user}").alias(user),
                         F.col(f"a_{item}").alias("movie1"), F.col(f"b_{item}").alias("movie2"),
                         F.col(f"a_{rating}").alias("rating1"),
@@ -110,7 +86,7 @@ def _cosine_from_sums(pairs: DataFrame, keys: list[Column | str]) -> DataFrame:
 
 
 def item_cosine(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
-                rating: str = "rating", hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+                rating: str = "rating", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Cosine similarity of every co-rated item pair over their common raters.
 
     One row per (movie1, movie2) with movie1 < movie2 and at least one pair of non-NULL
@@ -118,7 +94,7 @@ def item_cosine(ratings: DataFrame, user: str = "user_id", item: str = "movie_id
     rating-row pairs. All sums run over co-raters only.
     """
     stats = _per_user_item(ratings, user, item, rating)
-    pairs = user_self_join(stats, user, hot_rows, F.col(f"a_{item}") < F.col(f"b_{item}"))
+    pairs = user_self_join(stats, user, block_rows, F.col(f"a_{item}") < F.col(f"b_{item}"))
     out = _cosine_from_sums(pairs, [F.col(f"a_{item}").alias("movie1"),
                                     F.col(f"b_{item}").alias("movie2")])
     return out.select("movie1", "movie2", "score", "n_pairs")
@@ -132,7 +108,8 @@ def similar_to(ratings: DataFrame, item_id: int, user: str = "user_id",
     Only the raters of `item_id` are joined, and each of them only against their own other
     ratings, so the cost follows that item's raters rather than all pairs.
     """
-    stats = _per_user_item(ratings, user, item, rating)
+    raters = ratings.where((F.col(item) == item_id) & F.col(rating).isNotNull()).select(user).distinct()
+    stats = _per_user_item(ratings.join(raters, user, "left_semi"), user, item, rating)
     mine = _prefixed(stats.where(F.col(item) == item_id), "a_")
     others = _prefixed(stats.where(F.col(item) != item_id), "b_")
     pairs = mine.join(others, F.col(f"a_{user}") == F.col(f"b_{user}"))

@@ -12,9 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tessera.operators.relational import MAX_BROADCAST_ROWS, fits_broadcast
+from tessera.snapshots import newest_version, read_newest, version_path
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,50 +30,31 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
             .select(*rows.columns))
 
 
-def _versions(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
-
-
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest snapshot of the table at `table_path`, or None if there is none yet."""
-    snapshots = _versions(spark, table_path)
-    if snapshots is None:
-        return None
-    newest = snapshots.agg(F.max("version")).first()[0]
-    return snapshots.where(F.col("version") == newest).drop("version")
+    return read_newest(spark, table_path)
 
 
 def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame,
-                 keys: Sequence[str], order: Sequence[str],
-                 max_broadcast_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Upsert `updates` into the table at `table_path`, the greatest `order` winning per key.
+                 keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Upsert `updates` into the table at `table_path` and return the new snapshot.
 
-    Returns the new snapshot. Re-merging rows already merged, or any subset of them, leaves
-    the content unchanged; a stored row is replaced only by a row that orders after it. Keys
-    must not be NULL.
+    Of several new rows with one key the greatest `order` wins. It replaces the stored row only
+    if its first `order` column is greater, so merging the same rows, or older ones, again
+    leaves the content unchanged. Keys must not be NULL.
 
-    Only stored rows whose key occurs in `updates` take part in the per-key aggregate; the
-    others are copied through by an anti-join, so the stored table is scanned and rewritten
-    but only the touched keys are shuffled. The update keys are broadcast when their measured
-    count and size allow, so then the stored table is not shuffled at all.
+    Stored rows whose key is not in `updates` are copied through by an anti-join; only the
+    others take part in the per-key aggregate.
     """
-    snapshots = _versions(spark, table_path)
-    if snapshots is None:
-        version, merged = 1, latest_per_key(updates, keys, order)
-    else:
-        newest = snapshots.agg(F.max("version")).first()[0]
-        current = snapshots.where(F.col("version") == newest).drop("version")
-        updates = updates.select(*current.columns)
+    merged, version = latest_per_key(updates, keys, order), newest_version(spark, table_path)
+    if version is not None:
+        current = spark.read.parquet(version_path(table_path, version))
+        new = merged.select(*current.columns)
         touched_keys = updates.select(*keys).distinct()
-        if fits_broadcast(touched_keys, max_broadcast_keys):
-            touched_keys = F.broadcast(touched_keys)
-        untouched = current.join(touched_keys, list(keys), "left_anti")
-        touched = current.join(touched_keys, list(keys), "left_semi")
-        version = newest + 1
-        merged = untouched.unionByName(
-            latest_per_key(touched.unionByName(updates), keys, order))
-    merged.write.parquet(f"{table_path.rstrip('/')}/version={version}")
-    return read_latest(spark, table_path)
+        stored = current.join(touched_keys, list(keys), "left_semi")
+        both = (stored.withColumn("_stored", F.lit(True))
+                .unionByName(new.withColumn("_stored", F.lit(False))))
+        merged = (current.join(touched_keys, list(keys), "left_anti").unionByName(
+            latest_per_key(both, keys, [order[0], "_stored", *order[1:]]).drop("_stored")))
+    merged.write.parquet(version_path(table_path, (version or 0) + 1))
+    return read_newest(spark, table_path)

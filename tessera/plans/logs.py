@@ -107,3 +107,29 @@ SELECT date_trunc('hour', ts) AS hour_start, count(*) AS n_lines,
        count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share
 FROM {_PARSED} WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+LOG_SESSIONS_SQL = f"""
+WITH parsed AS ({PARSE_ACCESS_LOG_SQL}),
+lines AS (SELECT host, ts, ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) AS gap
+          FROM parsed WHERE host IS NOT NULL AND ts IS NOT NULL),
+numbered AS (SELECT host, ts, sum(CASE WHEN gap <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+             OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM lines)
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_hits
+FROM numbered GROUP BY host, visit
+"""
+
+
+def log_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per host: first and last line and hits, split where a host is silent for over `gap_seconds`.
+
+    Hits are first counted per host and second, which keeps a busy crawler's rows few.
+    """
+    lines = _parsed(spark, tables_dir)
+    seconds = (lines.where("host IS NOT NULL AND ts IS NOT NULL").groupBy("host", "ts")
+               .agg(F.count(F.lit(1)).alias("n")))
+    # Windows end before their gap is over, so one more microsecond keeps a gap of just this length inside.
+    visit = F.session_window("ts", f"{gap_seconds * 1_000_000 + 1} microseconds")
+    return (seconds.groupBy("host", visit)
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("n").alias("n_hits"))
+            .select("host", "session_start", "session_end", "n_hits"))

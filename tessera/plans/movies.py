@@ -29,7 +29,7 @@ def top_movies_named(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     movies = read_table(spark, tables_dir, "movies", "movie_id", "title")
     counts = count_by_key(ratings, "movie_id", counted="user_id")
     best = top_k(counts, [F.desc("n"), F.asc("movie_id")], k)
-    return (attach_to_few(best, movies, "movie_id", k)
+    return (attach_to_few(best, movies, "movie_id")
             .select("rank", "movie_id", "title", "n").orderBy("rank"))
 
 

@@ -27,7 +27,7 @@ def als_top10_for_users(spark: SparkSession, tables_dir: str, seed: int = SEED,
     users = busiest.unionByName(unknown)
     recs = recommend.recommend_for(model, users, k)
     movies = read_table(spark, tables_dir, "movies", "movie_id", "title")
-    return (attach_to_few(recs, movies, "movie_id", 11 * k)
+    return (attach_to_few(recs, movies, "movie_id")
             .select("user_id", "rank", "movie_id", "title", "score")
             .orderBy("user_id", "rank"))
 

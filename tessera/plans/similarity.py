@@ -39,7 +39,7 @@ def similar_movies(spark: SparkSession, tables_dir: str, movie_id: int | None =
     best = similarity.best_neighbours(similarity.similar_to(ratings, movie_id),
                                       min_score, min_pairs, k)
     movies = read_table(spark, tables_dir, "movies", "movie_id", "title")
-    return (attach_to_few(best, movies, "movie_id", k)
+    return (attach_to_few(best, movies, "movie_id")
             .select("rank", "movie_id", "title", "score", "n_pairs").orderBy("rank"))
 
 

@@ -18,7 +18,8 @@ def _reader(spark: SparkSession, sep: str, encoding: str, quote: str | None):
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if quote is not None:
         # An empty string turns quoting off: a double quote is then an ordinary character.
-        reader = reader.option("quote", quote)
+        # Inside a quoted field, a doubled quote stands for one.
+        reader = reader.option("quote", quote).option("escape", quote or "\\")
     return reader
 
 
@@ -38,12 +39,10 @@ def read_csv_with_header(spark: SparkSession, path: str, types: dict[str, str] |
                          sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """Read CSV files with a header line, inferring column types from the values.
 
-    Inference costs an extra pass over the files. `types` then pins the named columns to
-    their declared types (inference may, for example, choose int for a 64-bit id).
+    Inference costs an extra pass over the files. Columns in `types` have the given type instead (inference
+    may, for example, choose int for a 64-bit id); they are read as such, so text such as 00501 stays whole.
     """
-    df = (_reader(spark, sep, encoding, '"').option("header", True)
-          .option("inferSchema", True).csv(path))
-    if types:
-        df = df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
-                         for c in df.columns])
-    return df
+    reader = _reader(spark, sep, encoding, '"').option("header", True)
+    inferred = reader.option("inferSchema", True).csv(path).schema
+    pinned = ", ".join(f"`{f.name}` {(types or {}).get(f.name, f.dataType.simpleString())}" for f in inferred)
+    return reader.option("inferSchema", False).schema(pinned).csv(path)

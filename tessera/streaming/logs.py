@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import logs
+from tessera.snapshots import read_newest, version_path
 
 # Schema of arriving log records: an increasing line id, the arrival time, the raw line.
 LOG_RECORD_SCHEMA = "line_id bigint, arrived_at timestamp, value string"
 
 
-def read_log_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1,
+def read_log_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
                     fmt: str = "parquet", schema: str = LOG_RECORD_SCHEMA) -> DataFrame:
     """Watch `folder` and stream the log records of each new file, oldest files first."""
     reader = spark.readStream.schema(schema).format(fmt)
@@ -34,7 +35,7 @@ def read_log_stream(spark: SparkSession, folder: str, files_per_trigger: int | N
 
 
 def read_log_text_stream(spark: SparkSession, folder: str,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Watch `folder` for plain-text log files (one line per record). Raw files carry no
     arrival time or line id, so each line is stamped with its micro-batch time as
     `arrived_at` and line_id is NULL."""
@@ -48,7 +49,7 @@ def with_arrival_time(df: DataFrame, col: str = "arrived_at") -> DataFrame:
     return df.withColumn(col, F.current_timestamp())
 
 
-def parsed_log_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1,
+def parsed_log_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """The log stream with every line parsed; arrival time is kept as `arrived_at`.
 
@@ -85,10 +86,13 @@ def publish(result: DataFrame, name: str, fmt: str = "memory", mode: str = "comp
 
 def publish_complete(result: DataFrame, name: str, out_dir: str, checkpoint_dir: str,
                      available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Publish the whole result table on every trigger as the Parquet folder `out_dir`,
-    under the query name `name`. Progress and aggregate state live in `checkpoint_dir`."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+    """Publish the whole result table on every trigger as a new snapshot in the folder `out_dir`,
+    under the query name `name`. Progress and aggregate state live in `checkpoint_dir`.
+
+    `read_published` returns the newest finished snapshot, so readers never meet a half-written table.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(version_path(out_dir, epoch))
 
     writer = (result.writeStream.outputMode("complete").queryName(name)
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write))
@@ -105,27 +109,27 @@ def append_parquet(rows: DataFrame, name: str, out_dir: str, checkpoint_dir: str
 
 def status_counts_query(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
                         name: str = "log_status_counts", fmt: str = "parquet",
-                        **trigger) -> StreamingQuery:
+                        files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Running count of lines per HTTP status since the start (malformed lines: NULL).
 
     `fmt` is "parquet" for log-record files or "text" for raw log files (see
     parsed_log_stream); the other stream jobs take it too.
     """
-    counts = logs.status_counts(parsed_log_stream(spark, log_dir, fmt=fmt))
+    counts = logs.status_counts(parsed_log_stream(spark, log_dir, files_per_trigger, fmt))
     return publish_complete(counts, name, out_dir, checkpoint_dir, **trigger)
 
 
 def endpoint_window_rank_query(spark: SparkSession, log_dir: str, out_dir: str,
                                checkpoint_dir: str, time_col: str = "arrived_at",
                                name: str = "log_endpoint_window_rank", fmt: str = "parquet",
-                               **trigger) -> StreamingQuery:
+                               files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Hits per endpoint in 30 s windows sliding by 10 s, all rows ranked by count.
 
     `time_col` is "arrived_at" (when the line reached the folder) or "ts" (the time written
     in the line). No window is ever closed, so late lines still count; state grows with the
     number of windows.
     """
-    counts = logs.windowed_counts(parsed_log_stream(spark, log_dir, fmt=fmt), time_col)
+    counts = logs.windowed_counts(parsed_log_stream(spark, log_dir, files_per_trigger, fmt), time_col)
     return publish_complete(logs.rank_window_counts(counts), name, out_dir, checkpoint_dir,
                             **trigger)
 
@@ -133,34 +137,40 @@ def endpoint_window_rank_query(spark: SparkSession, log_dir: str, out_dir: str,
 def endpoint_windows_query(spark: SparkSession, log_dir: str, out_dir: str,
                            checkpoint_dir: str, time_col: str = "ts",
                            name: str = "log_endpoint_windows", fmt: str = "parquet",
-                           **trigger) -> StreamingQuery:
+                           files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Hits per endpoint in 30 s windows sliding by 10 s on `time_col`, published whole."""
-    counts = logs.windowed_counts(parsed_log_stream(spark, log_dir, fmt=fmt), time_col)
+    counts = logs.windowed_counts(parsed_log_stream(spark, log_dir, files_per_trigger, fmt), time_col)
     return publish_complete(counts, name, out_dir, checkpoint_dir, **trigger)
 
 
 def watermarked_windows_query(spark: SparkSession, log_dir: str, out_dir: str,
                               checkpoint_dir: str, lateness: str = "15 minutes",
+                              ahead: str = "5 minutes",
                               name: str = "log_windows_with_watermark", fmt: str = "parquet",
-                              **trigger) -> StreamingQuery:
+                              files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Sliding-window endpoint counts on log time with bounded state.
 
     The watermark trails the latest log time seen by `lateness`. A window is emitted once,
     when the watermark passes its end, and its state is then dropped; lines older than the
-    watermark are dropped as too late.
+    watermark are dropped as too late. A log time more than `ahead` after a line's arrival comes
+    from a wrong clock; that limit is taken instead, so that it cannot close later lines' windows.
     """
-    parsed = parsed_log_stream(spark, log_dir, fmt=fmt).withWatermark("ts", lateness)
+    parsed = parsed_log_stream(spark, log_dir, files_per_trigger, fmt)
+    latest = F.col("arrived_at") + F.expr(f"INTERVAL {ahead}")
+    parsed = parsed.withColumn("ts", F.when(F.col("ts") > latest, latest).otherwise(F.col("ts")))
+    parsed = parsed.withWatermark("ts", lateness)
     counts = logs.windowed_counts(parsed, "ts")
     return append_parquet(counts, name, out_dir, checkpoint_dir, **trigger)
 
 
 def archive_query(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
-                  name: str = "log_archive", fmt: str = "parquet", **trigger) -> StreamingQuery:
+                  name: str = "log_archive", fmt: str = "parquet",
+                  files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Parse arriving lines and append them to a Parquet folder, exactly once."""
-    parsed = parsed_log_stream(spark, log_dir, fmt=fmt).drop("arrived_at")
+    parsed = parsed_log_stream(spark, log_dir, files_per_trigger, fmt).drop("arrived_at")
     return append_parquet(parsed, name, out_dir, checkpoint_dir, **trigger)
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest table published by a streaming job's sink."""
-    return spark.read.parquet(out_dir)
+    return read_newest(spark, out_dir)

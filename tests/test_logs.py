@@ -74,3 +74,17 @@ def test_hours_are_utc_whatever_the_session_zone(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_odd_characters_do_not_break_parsing(spark):
+    # lines made up for the test
+    line = 'h - - [01/Mar/2024:00:00:00 +0000] "GET /a{0}b HTTP/1.1" 200 5{1}'
+    rows = [(1, line.format("\x01", "")), (2, line.format("", " x\ry")), (3, line.format("", " x\x85y"))]
+    from tessera.operators.logs import parse_access_log
+    got = parse_access_log(spark.createDataFrame(rows, "line_id long, value string")).collect()
+    assert [(r.host, r.status, r.content_size) for r in got] == [("h", 200, 5)] * 3
+    assert got[0].endpoint == "/a\x01b"
+
+
+def test_sessions_match_sql(spark, odd_dir):
+    assert_matches(logs.log_sessions(spark, odd_dir), odd_dir, logs.LOG_SESSIONS_SQL)

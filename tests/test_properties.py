@@ -48,7 +48,7 @@ RATINGS = st.lists(st.tuples(st.integers(1, 4), st.integers(1, 6), st.integers(1
 def test_cosine_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int")
     got = {(r.movie1, r.movie2): (r.score, r.n_pairs)
-           for r in similarity.item_cosine(df, hot_rows=3).collect()}
+           for r in similarity.item_cosine(df, block_rows=3).collect()}
     sums = {}
     for a in rows:
         for b in rows:

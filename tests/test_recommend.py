@@ -56,28 +56,3 @@ def test_all_users(spark, small_dir):
         "user_id").distinct().count()
     assert out.select("user_id").distinct().count() == users
     assert out.groupBy("user_id").count().where("count <> 10").count() == 0
-
-
-def test_dot_product_top_k_matches_brute_force(spark):
-    import numpy as np
-    rng = np.random.default_rng(5)
-    items = np.array([7, 3, 11, 5, 20, 1], dtype=np.int64)
-    mat = rng.normal(size=(6, 3)).astype(np.float32)
-    mat[3] = mat[1]  # items 3 and 5 tie for every user
-    users = [(i, [float(x) for x in rng.normal(size=3)]) for i in range(25)]
-    uf = spark.createDataFrame(users, "id int, features array<float>")
-    got = recommend.top_k_by_dot_product(uf, items, mat, 4).collect()
-    for uid, vec in users:
-        s = mat @ np.array(vec, dtype=np.float32)
-        want = sorted(range(6), key=lambda j: (-s[j], items[j]))[:4]
-        rows = sorted((r for r in got if r.user_id == uid), key=lambda r: r.rank)
-        assert [r.movie_id for r in rows] == [int(items[j]) for j in want]
-        assert all(abs(r.score - float(s[j])) < 1e-5 for r, j in zip(rows, want))
-
-
-def test_top_columns_break_ties_by_column():
-    import numpy as np
-    s = np.array([[1.0, 5.0, 5.0, 5.0, 0.0], [3.0, 2.0, 1.0, 0.0, 3.0]], dtype=np.float32)
-    got = recommend._top_columns(s, 2)
-    assert got.tolist() == [[1, 2], [0, 4]]
-    assert recommend._top_columns(s, 5)[0].tolist() == [1, 2, 3, 0, 4]

@@ -20,20 +20,16 @@ def test_top_k_per_group(spark):
     assert [(r.g, r["rank"], r.id) for r in rows] == [("a", 1, 2), ("a", 2, 3), ("b", 1, 4)]
 
 
-def test_attach_by_key_keeps_unmatched_rows_either_way(spark):
+def test_attach_by_key_keeps_unmatched_rows(spark):
     names = spark.createDataFrame([(5, "five"), (9, "nine")], "id long, name string")
-    for limit in (10, 1):  # broadcast, then the shuffle-join path
-        got = sorted(tuple(r) for r in relational.attach_by_key(
-            _counts(spark), names, "id", max_broadcast_rows=limit).select("id", "name").collect())
-        assert got == [(1, None), (2, None), (3, None), (5, "five"), (9, "nine")]
+    got = sorted(tuple(r) for r in relational.attach_by_key(_counts(spark), names, "id").select("id", "name").collect())
+    assert got == [(1, None), (2, None), (3, None), (5, "five"), (9, "nine")]
 
 
-def test_attach_to_few_falls_back_when_over_the_bound(spark):
-    names = spark.createDataFrame([(5, "five")], "id long, name string")
-    small = relational.attach_to_few(_counts(spark).limit(2), names, "id", 5)
-    large = relational.attach_to_few(_counts(spark), names, "id", 2)
-    assert small.count() == 2 and large.count() == 5
-    assert large.where("name = 'five'").count() == 1
+def test_attach_to_few_keeps_all_rows(spark):
+    names = spark.createDataFrame([(5, "five"), (77, "other")], "id long, name string")
+    found = relational.attach_to_few(_counts(spark), names, "id")
+    assert found.count() == 5 and found.where("name = 'five'").count() == 1
 
 
 def test_histogram_orders_null_first(spark):
@@ -47,10 +43,3 @@ def test_rows_at_extreme_keeps_ties(spark):
     low = sorted(r.id for r in relational.rows_at_extreme(df, "degree", "min").collect())
     high = sorted(r.id for r in relational.rows_at_extreme(df, "degree", "max").collect())
     assert (low, high) == ([3, 4], [1, 2])
-
-
-def test_fits_broadcast_measures_rows_and_bytes(spark):
-    df = spark.createDataFrame([(1, "abc"), (2, None), (3, "é")], "id long, name string")
-    assert relational.fits_broadcast(df, 3, 8 * 3 + 5)
-    assert not relational.fits_broadcast(df, 2, 10_000)
-    assert not relational.fits_broadcast(df, 3, 8 * 3 + 4)

@@ -40,14 +40,14 @@ def test_salted_pairs_equal_plain_pairs(spark):
     rows = [(1, m, m % 5 + 1) for m in range(40)] + [(1, 3, 4), (1, 7, None)]
     rows += [(2, 1, 3), (2, 2, 4), (3, 5, 1)]
     r = _ratings(spark, rows)
-    salted = similarity.co_rating_pairs(r, hot_rows=5).collect()
-    plain = similarity.co_rating_pairs(r, hot_rows=10_000).collect()
+    salted = similarity.co_rating_pairs(r, block_rows=5).collect()
+    plain = similarity.co_rating_pairs(r, block_rows=10_000).collect()
     assert sorted(map(tuple, salted), key=repr) == sorted(map(tuple, plain), key=repr)
     n = len([x for x in rows if x[0] == 1])
     same = sum(1 for a in rows for b in rows if a[0] == b[0] == 1 and a[1] == b[1]) - n
     assert len([p for p in salted if p.user_id == 1]) == (n * (n - 1) - same) // 2
-    cos_salted = sorted(map(tuple, similarity.item_cosine(r, hot_rows=5).collect()))
-    cos_plain = sorted(map(tuple, similarity.item_cosine(r, hot_rows=10_000).collect()))
+    cos_salted = sorted(map(tuple, similarity.item_cosine(r, block_rows=5).collect()))
+    cos_plain = sorted(map(tuple, similarity.item_cosine(r, block_rows=10_000).collect()))
     assert cos_salted == cos_plain
 
 
@@ -58,3 +58,11 @@ def test_neighbours_from_both_sides_and_strict_thresholds(spark):
     got = [(r.movie_id, r.rank, r.neighbor_id) for r in
            similarity.neighbours_of_all(sims, 0.97, 50, 10).orderBy("movie_id", "rank").collect()]
     assert got == [(1, 1, 5), (5, 1, 1), (5, 2, 9), (9, 1, 5)]
+
+
+def test_no_group_of_an_active_user_exceeds_two_blocks(spark):
+    rows = spark.range(1000).selectExpr("1L AS user_id", "id AS movie_id", "3 AS rating")
+    blocks = similarity.in_blocks(rows, "user_id", 100)
+    largest = blocks.groupBy("_low", "_high").count().agg({"count": "max"}).first()[0]
+    assert largest < 2 * 150  # two hash blocks of about 100
+    assert similarity.co_rating_pairs(rows, block_rows=100).count() == 1000 * 999 // 2

@@ -80,3 +80,10 @@ def test_parse_records_picks_fields_by_index(spark):
     got = parse_records(lines, {"element": (2, "string"), "value": (3, "int"),
                                 "station": (0, "string")}, sep="|").collect()
     assert [tuple(r) for r in got] == [("TMIN", -40, "ST1")]
+
+
+def test_header_csv_keeps_doubled_quotes_and_pinned_text(spark, tmp_path):
+    from tessera.sources.delimited import read_csv_with_header
+    (tmp_path / "a.csv").write_text('id,name,code\n1,"Ann ""A"" Lee",00501\n2,Bo,00007\n')
+    df = read_csv_with_header(spark, str(tmp_path), types={"code": "string", "id": "bigint"})
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, 'Ann "A" Lee', "00501"), (2, "Bo", "00007")]

@@ -104,7 +104,7 @@ def test_watermark_drops_late_lines(spark):
     much_later = base + dt.timedelta(hours=2)
     _stage(spark, incoming, [(5, much_later, line(much_later, "/c"))])
     _wait(stream.watermarked_windows_query(spark, incoming, out, ckpt, lateness="10 minutes",
-                                           name="t_wm"))
+                                           name="t_wm", files_per_trigger=1))
     rows = spark.read.parquet(out).collect()
     a = [r for r in rows if r.endpoint == "/a"]
     assert len(a) == 3 and all(r.n == 1 for r in a)
@@ -120,3 +120,16 @@ def test_status_counts_from_raw_text_files(spark):
                                      fmt="text"))
     got = {r.status: r.n for r in stream.read_published(spark, out).collect()}
     assert got == {200: 3, 404: 1, 500: 1, None: 1}
+
+
+def test_a_line_from_the_future_closes_no_windows(spark):
+    incoming, out, ckpt = _dirs()
+    base = dt.datetime(2024, 3, 1, 0, 0, 0)
+    for i in range(6):
+        # made-up lines; one server's clock is ten years ahead
+        now = base + dt.timedelta(hours=i)
+        logged = now.replace(year=2034) if i == 1 else now
+        _stage(spark, incoming, [(i, now, f'h - - [{logged:%d/%b/%Y:%H:%M:%S} +0000] "GET /{i} HTTP/1.1" 200 1')])
+    _wait(stream.watermarked_windows_query(spark, incoming, out, ckpt, name="t_future", files_per_trigger=1))
+    seen = {r.endpoint for r in spark.read.parquet(out).collect()}
+    assert seen == {f"/{i}" for i in range(5)}

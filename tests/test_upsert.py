@@ -33,3 +33,13 @@ def test_merge_is_idempotent_and_newer_wins(spark):
     got = snap(merge_latest(spark, path, newer, keys, order))
     assert got == [(1, 1, 1, 11), (1, 2, 4, 10), (2, 1, 5, 7), (3, 3, 3, 3)]
     assert snap(read_latest(spark, path)) == got
+
+
+def test_a_stored_row_stays_unless_the_new_one_is_later(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
+    keys, order = ["user_id", "movie_id"], ["rated_at", "rating"]
+    merge_latest(spark, path, spark.createDataFrame([], SCHEMA), keys, order)
+    merge_latest(spark, path, spark.createDataFrame([(1, 1, 3, 10)], SCHEMA), keys, order)
+    same_time = spark.createDataFrame([(1, 1, 5, 10), (2, 1, 1, 4), (2, 1, 2, 4)], SCHEMA)
+    got = sorted(tuple(r) for r in merge_latest(spark, path, same_time, keys, order).collect())
+    assert got == [(1, 1, 3, 10), (2, 1, 2, 4)]
