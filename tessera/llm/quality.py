@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import bounded_sample, chunks, code_points, map_texts, segment_sums, word_hashes
+from tessera.llm.texts import (bounded_sample, chunks, code_points, fit_logistic, map_texts, segment_sums,
+                               word_hashes)
 
 # Character kinds whose shares describe a line; letters are told apart by case.
 KINDS = ("upper", "digit", "space", "stop", "shout", "quote", "symbol")
@@ -62,16 +63,6 @@ def with_neighbours(lines: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.hstack([lines, before, after, np.ones((len(lines), 1))])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression, by Newton's method."""
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        h = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge * np.eye(len(w))
-        w = w - np.clip(np.linalg.solve(h, x.T @ (p - y) + ridge * w), -5, 5)
-    return w
-
-
 def marginals(odds: np.ndarray, first: np.ndarray, stay: np.ndarray) -> np.ndarray:
     """P(line is good) by the forward-backward algorithm, for all texts side by side.
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import bounded_sample, chunks, code_points, map_texts
+from tessera.llm.texts import bounded_sample, chunks, code_points, fit_logistic, map_texts
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = len(LETTERS) + 2  # 0 is a word's edge, the last stands for every other letter
@@ -118,17 +118,33 @@ def features(words: set[str]) -> set[str]:
 
 @dataclass
 class ToxicityModel:
-    """`evidence` has the chance that a document with a term is toxic; `otherwise` is that of the rest."""
+    """`evidence` has the chance that a document with a term is toxic; `otherwise` is that of documents without any.
+
+    `weights` turn a document's signs into log-odds; see `signs`.
+    """
 
     cost: np.ndarray
     evidence: dict[str, float]
     otherwise: float
+    weights: np.ndarray
+
+    def signs(self, text: str | None, known: dict[str, str]) -> list[float]:
+        """1, log-odds of the most telling word, log number of telling words and of all; [] without telling words.
+
+        A long text may hold a word that looks like an insult by accident, but seldom several.
+        """
+        words = terms(text, self.cost, known) if text else set()
+        telling = features(words) & self.evidence.keys()
+        if not telling:
+            return []
+        chances = [max(self.evidence[f] for f in own) for w in words if (own := features({w}) & telling)]
+        best = max(chances)
+        return [1.0, math.log(best / (1 - best)), math.log(len(chances)), math.log(len(words))]
 
     def scores(self, texts: list) -> list[float]:
         known: dict[str, str] = {}
-        telling = self.evidence.keys()
-        return [max((self.evidence[f] for f in features(terms(t, self.cost, known)) & telling),
-                    default=self.otherwise) if t else self.otherwise for t in texts]
+        found = [self.signs(t, known) for t in texts]
+        return [max(self.otherwise, float(1 / (1 + np.exp(-self.weights @ s)))) if s else self.otherwise for s in found]
 
 
 def fit(docs: DataFrame, labels: DataFrame, corpus: DataFrame, fit_rows: int = 12_000,
@@ -140,6 +156,7 @@ def fit(docs: DataFrame, labels: DataFrame, corpus: DataFrame, fit_rows: int = 1
     this for any of the terms tested.
     Copies of one document prove little: with shares p of the toxic documents that have a term in
     each group of alike ones, they count as 1 / sum(p * p) documents.
+    How much telling words say together, given the text's length, is fitted on the same documents.
     """
     cost = surprise(character_counts(corpus))
     sample = bounded_sample(labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
@@ -148,7 +165,7 @@ def fit(docs: DataFrame, labels: DataFrame, corpus: DataFrame, fit_rows: int = 1
     toxic, total = sizes.get(1, 0), sum(sizes.values())
     rows = docs.where("text IS NOT NULL").select("doc_id", "text")
     if not toxic or toxic == total:
-        return ToxicityModel(cost, {}, toxic / total if total else 0.0)
+        return ToxicityModel(cost, {}, toxic / total if total else 0.0, np.zeros(4))
 
     def count(only: frozenset | None):
         def run(batches):
@@ -174,7 +191,6 @@ def fit(docs: DataFrame, labels: DataFrame, corpus: DataFrame, fit_rows: int = 1
 
     tested = counted(1, None).where("apart >= 2.5").toPandas()
     good = {r["term"]: r["n"] for r in counted(0, frozenset(tested["term"])).toLocalIterator()}
-    sample.unpersist()
     base, needed = toxic / total, math.log(len(tested) + 1) + 1
     evidence = {}
     for term, k, apart in tested.itertuples(index=False):
@@ -184,7 +200,18 @@ def fit(docs: DataFrame, labels: DataFrame, corpus: DataFrame, fit_rows: int = 1
         gain = k * math.log(k / n / base) + (n - k) * math.log(max(1 - k / n, 1e-12) / (1 - base))
         if chance >= least_chance and gain * apart / k >= needed:
             evidence[term] = chance
-    return ToxicityModel(cost, evidence, base / 10)
+    model = ToxicityModel(cost, evidence, base / 10, np.zeros(4))
+
+    def describe(texts: list) -> dict:
+        known: dict[str, str] = {}
+        return {"signs": [model.signs(t, known) for t in texts]}
+
+    found = (map_texts(rows.join(F.broadcast(sample), "doc_id"), ["toxic"], describe, {"signs": "array<double>"})
+             .where(F.size("signs") > 0).toPandas())
+    sample.unpersist()
+    if len(found):
+        model.weights = fit_logistic(np.stack(found["signs"]), found["toxic"].to_numpy(float), ridge=0.1)
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
