@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import attach_by_key, attach_to_few, rows_at_extreme, top_k
-from tessera.session import scratch_path
+from tessera.session import remove_scratch, scratch_path
 
 
 
@@ -85,33 +85,36 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: i
     work = scratch_path(spark, "bfs")
     edges.select("src", "dst").where(F.col("src").isNotNull()) \
         .repartition("src", "dst").write.parquet(f"{work}/edges")
-    out_edges = spark.read.parquet(f"{work}/edges")
-    frontier, size = spark.createDataFrame([(source,)], "id bigint"), 1
-    seen = [frontier]
-    yield Level(0, frontier, 1, 0)
-    for depth in range(1, max_depth + 1):
-        step = out_edges.join(frontier, out_edges["src"] == frontier["id"], "left_semi")
-        targets = step.select(F.col("dst").alias("id")).where(F.col("id").isNotNull())
-        if target is None:
-            reached = targets.distinct()
-        else:
-            # One row per vertex reached, with the number of edge rows that reach it.
-            reached = targets.groupBy("id").agg(F.count(F.lit(1)).alias("_into"))
-        visited = seen[0]
-        for earlier in seen[1:]:
-            visited = visited.unionByName(earlier)
-        reached.join(visited, "id", "left_anti").write.parquet(f"{work}/level={depth}")
-        new = spark.read.parquet(f"{work}/level={depth}")
-        if target is None:
-            size, hits, frontier = new.count(), 0, new
-        else:
-            hit = F.when(F.col("id") == target, F.col("_into"))
-            size, hits = new.agg(F.count(F.lit(1)), F.coalesce(F.sum(hit), F.lit(0))).collect()[0]
-            frontier = new.select("id")
-        yield Level(depth, frontier, size, hits)
-        if size == 0 or (stop_at_target and hits > 0):
-            return
-        seen.append(frontier)
+    out_edges = spark.read.schema(edges.select("src", "dst").schema).parquet(f"{work}/edges")
+    try:
+        frontier, size = spark.createDataFrame([(source,)], "id bigint"), 1
+        seen = [frontier]
+        yield Level(0, frontier, 1, 0)
+        for depth in range(1, max_depth + 1):
+            step = out_edges.join(frontier, out_edges["src"] == frontier["id"], "left_semi")
+            targets = step.select(F.col("dst").alias("id")).where(F.col("id").isNotNull())
+            if target is None:
+                reached = targets.distinct()
+            else:
+                # One row per vertex reached, with the number of edge rows that reach it.
+                reached = targets.groupBy("id").agg(F.count(F.lit(1)).alias("_into"))
+            visited = seen[0]
+            for earlier in seen[1:]:
+                visited = visited.unionByName(earlier)
+            reached.join(visited, "id", "left_anti").write.parquet(f"{work}/level={depth}")
+            new = spark.read.schema(reached.schema).parquet(f"{work}/level={depth}")
+            if target is None:
+                size, hits, frontier = new.count(), 0, new
+            else:
+                hit = F.when(F.col("id") == target, F.col("_into"))
+                size, hits = new.agg(F.count(F.lit(1)), F.coalesce(F.sum(hit), F.lit(0))).collect()[0]
+                frontier = new.select("id")
+            yield Level(depth, frontier, size, hits)
+            if size == 0 or (stop_at_target and hits > 0):
+                return
+            seen.append(frontier)
+    finally:
+        remove_scratch(spark, f"{work}/edges")  # levels are tables of their own
 
 
 def bfs_distances(spark: SparkSession, edges: DataFrame, source: int, max_depth: int = 10,
