@@ -19,10 +19,14 @@ def test_matches_sql(spark, request, job, sql, ordered, which):
     assert_matches(job(spark, tables), tables, sql, ordered=ordered)
 
 
-def test_top_movies_reads_only_the_needed_titles(spark, sf_dir):
-    plan = movies.top_movies_named(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [In(movie_id," in plan
-    assert "SortMergeJoin" not in plan
+def test_top_movies_shuffles_no_titles(spark, sf_dir):
+    top = movies.top_movies_named(spark, sf_dir)
+    top.collect()
+    plan = top._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Titles are cut to the few wanted ones where they are read; only rating counts are shuffled.
+    assert "LeftSemi, BuildRight" in plan and "SortMergeJoin" not in plan
+    shuffled = [line.split("Exchange hashpartitioning")[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(set(shuffled)) == 1
 
 
 def test_distinct_raters_within_error(spark, odd_dir):
