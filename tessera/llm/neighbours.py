@@ -76,11 +76,12 @@ def _best(edges: DataFrame, n: int, key: str = "id") -> DataFrame:
     return edges.withColumn("place", place).where(F.col("place") <= n).drop("place")
 
 
-def build_graph(spark: SparkSession, points: DataFrame, degree: int = 32, rounds: int = 4) -> DataFrame:
+def build_graph(spark: SparkSession, points: DataFrame, degree: int = 32, settled: float = 0.05) -> DataFrame:
     """(id, other, score): about the `degree` nearest others of every vector.
 
     The start takes the nearest in random blocks of bounded size. In each round every vector
-    introduces its neighbours, and some vectors that have it as neighbour, to each other.
+    introduces its neighbours, and some vectors that have it as neighbour, to each other. Rounds
+    go on until one renews at most the share `settled` of the edges.
     """
     codes = points.select(F.col("id").alias("member"), "code")
     blocks = -(-points.count() // BLOCK)
@@ -88,15 +89,20 @@ def build_graph(spark: SparkSession, points: DataFrame, degree: int = 32, rounds
     dealt = codes.select("*", F.explode(F.array(*map(F.lit, range(starts)))).alias("start"), F.lit(-1.0).alias("least"))
     groups = dealt.groupBy("start", F.pmod(F.xxhash64("start", "member"), F.lit(max(1, blocks))))
     graph = saved(spark, _best(_joined(groups, degree // starts).distinct(), degree), "graph")
-    for _ in range(rounds if blocks > 1 else 0):
+    turn, renewed = 0, float(blocks > 1)
+    while renewed > settled:
+        turn += 1
         least = graph.groupBy(F.col("id").alias("member")).agg(F.min("score").alias("least"))
-        known_by = F.row_number().over(Window.partitionBy("other").orderBy(F.xxhash64("id", "other")))
+        known_by = F.row_number().over(Window.partitionBy("other").orderBy(F.xxhash64(F.lit(turn), "id", "other")))
         back = (graph.withColumn("place", known_by).where(F.col("place") <= degree // 2)
                 .select(F.col("other").alias("host"), F.col("id").alias("member")))
         met = graph.select(F.col("id").alias("host"), F.col("other").alias("member")).union(back)
         found = _joined(met.join(codes.join(least, "member"), "member").groupBy("host"), degree // 2)
-        merged = graph.union(found).groupBy("id", "other").agg(F.max("score").alias("score"))
-        graph = saved(spark, _best(merged, degree), "graph")
+        merged = (graph.withColumn("new", F.lit(0)).union(found.withColumn("new", F.lit(1))).groupBy("id", "other")
+                  .agg(F.max("score").alias("score"), F.min("new").alias("new")))
+        latest = saved(spark, _best(merged, degree), "graph")
+        renewed = latest.agg(F.avg("new")).first()[0]
+        graph = latest.drop("new")
     return graph
 
 
@@ -119,13 +125,12 @@ def cosine(a: str, b: str) -> Column:
     return F.expr(f"{dot.format(a, b)} / sqrt({dot.format(a, a)}) / sqrt({dot.format(b, b)})")
 
 
-def nearest(spark: SparkSession, embeddings: DataFrame, is_query: Column, k: int = 5, width: int = 112,
-            steps: int = 3) -> DataFrame:
+def nearest(spark: SparkSession, embeddings: DataFrame, is_query: Column, k: int = 5, width: int = 336) -> DataFrame:
     """The `k` nearest vectors found for each query row: (query_id, rank, vec_id, score).
 
     All vectors (vec_id, embedding, all of one length) are indexed. A search starts at the query's own
-    place in the graph. In each of `steps` it visits the neighbours of the `width` best vectors seen
-    that it has not left yet. The last candidates are ranked by exact cosine, ties to the smaller vec_id.
+    place in the graph. Each step visits the neighbours of all new ones among the `width` best vectors seen,
+    until there are none. The last candidates are ranked by exact cosine, ties to the smaller vec_id.
     Queries that are no sound vector have no result; with fewer than `k` others all are returned.
     """
     points = saved(spark, distinct_vectors(embeddings, k + 1), "vectors")
@@ -138,14 +143,12 @@ def nearest(spark: SparkSession, embeddings: DataFrame, is_query: Column, k: int
                   .distinct(), "queries")
     seen = saved(spark, graph.join(asked.select("id").distinct(), "id", "left_semi")
                  .select(F.col("id").alias("query"), "other", "score", F.lit(False).alias("left")), "seen")
-    for _ in range(steps):
-        place = F.row_number().over(Window.partitionBy("query", "left").orderBy(F.desc("score"), "other"))
-        ranked = saved(spark, seen.withColumn("now", ~F.col("left") & (place <= width)), "seen")
-        near = graph.select(F.col("id").alias("other"), F.col("other").alias("next"))
-        reached = (ranked.where("now").join(near, "other").select("query", F.col("next").alias("other")).distinct()
-                   .where("query <> other").join(ranked, ["query", "other"], "left_anti"))
-        seen = saved(spark, ranked.select("query", "other", "score", (F.col("left") | F.col("now")).alias("left"))
-                     .union(_scored(reached, codes).withColumn("left", F.lit(False))), "seen")
+    near = graph.select(F.col("id").alias("other"), F.col("other").alias("next"))
+    while not seen.where("NOT left").isEmpty():
+        reached = (seen.where("NOT left").join(near, "other").select("query", F.col("next").alias("other")).distinct()
+                   .where("query <> other").join(seen, ["query", "other"], "left_anti"))
+        pool = seen.withColumn("left", F.lit(True)).union(_scored(reached, codes).withColumn("left", F.lit(False)))
+        seen = saved(spark, _best(pool, width, "query"), "seen")
     # Codes are slightly rounded, so a few more than k candidates are compared exactly.
     last = _best(seen, 3 * k, "query").select(F.col("query").alias("id"), "other")
     last = last.union(asked.select("id", F.col("id").alias("other")).distinct())
