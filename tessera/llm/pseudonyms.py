@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
+DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
+PHONE = r"(?<![0-9+(])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 # Kinds are told apart again by these patterns, in this order.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "address": rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])",
-    "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])",
-    "phone": r"(?<![0-9+(])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "address": ADDRESS,
+    "date": DATE,
+    "phone": PHONE,
+    # Digits that may hold cards among other numbers, up to where another kind begins.
+    "card": rf"(?<![0-9])[0-9](?:(?:[ -](?!{DATE}|{ADDRESS}|{PHONE}))?+[0-9]){{12,}}+",
 }
 PERSONAL = "|".join(PATTERNS.values())
 ERA = 270 * 270  # days in a block of dates that are exchanged with each other, about 200 years
@@ -61,6 +65,23 @@ def _with_digits(digits: str) -> str:
     return _let("n", digits, "array_join(transform(split(m, '[0-9]', -1), (s, i) -> concat(s, substr(n, i + 1, 1))), '')")
 
 
+def numbers() -> str:
+    """SQL for the match `m` cut into single values: cards and other numbers, each with the separator after it.
+
+    A card is the longest row of whole groups with a right check digit. Rows within a longer one
+    count only if they have no group of one or two digits, as lists of small numbers would often pass.
+    """
+    row = "array_join(slice(groups, k, n), '')"
+    valid = _let("v", f"regexp_replace({row}, '[^0-9]', '')",
+                 f"if(length(v) between 13 and 19, right(v, 1) = {_check_digit('substr(v, 1, length(v) - 1)')}, false)")
+    longest = "k = 1 AND (n = size(groups) OR length(regexp_replace(array_join(slice(groups, 1, n + 1), ''), '[^0-9]', '')) > 19)"
+    sizes = f"filter(sequence(1, least(19, size(groups) - k + 1)), n -> {valid} AND ({longest} OR NOT {row} rlike '(?<![0-9])[0-9]{{1,2}}(?![0-9])'))"
+    cut = (f"aggregate(sequence(1, size(groups)), struct(0 AS upto, cast(array() AS array<string>) AS made), (s, k) -> if(k <= s.upto, s, "
+           + _let("size", f"coalesce(array_max({sizes}), 1)",
+                  "struct(k + size - 1 AS upto, array_append(s.made, array_join(slice(groups, k, size), '')) AS made)") + ")).made")
+    return f"if(m rlike r'^(?:{PATTERNS['card']})$', {_let('groups', "regexp_extract_all(m, '[0-9]+[ -]?', 0)", cut)}, array(m))"
+
+
 def pseudonym() -> str:
     """SQL for the pseudonym of the match `m`; the match itself if it isn't valid."""
     only = "regexp_replace(m, '[^0-9]', '')"
@@ -76,7 +97,7 @@ def pseudonym() -> str:
     phone = _let("v", only, _with_digits(
         f"concat(substr(v, 1, length(v) - 10), {_permuted_digits('right(v, 10)', 'phone')})"))
     body = f"concat(substr(v, 1, 1), {_permuted_digits('substr(v, 2, length(v) - 2)', 'card')})"
-    card = _let("v", only, f"if(right(v, 1) <> {_check_digit('substr(v, 1, length(v) - 1)')}, m, "
+    card = _let("v", only, f"if(length(v) not between 13 and 19 OR right(v, 1) <> {_check_digit('substr(v, 1, length(v) - 1)')}, m, "
                 + _with_digits(_let("w", body, f"concat(w, {_check_digit('w')})")) + ")")
     kinds = {k: "r'^(?:" + p + ")$'" for k, p in PATTERNS.items()}
     return (f"CASE WHEN instr(m, '@') > 0 THEN {email} WHEN m rlike {kinds['address']} THEN {address} "
@@ -88,15 +109,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     E-mail addresses, IPv4 addresses, dates, phone numbers and payment cards get values of the same
     format: a number is moved by a permutation of all numbers of its length that depends on `key`,
-    a card keeps its first digit and a right check digit, a date stays a date of its era. Equal values get
+    a card keeps its first digit and a right check digit, a date stays
+    a date of its era. Equal values get
     equal pseudonyms in every document. Numbers that fail their kind's check stay, as does all
     other text. NULL and empty texts stay as they are.
     """
     pieces = F.expr(_let("parts", f"split(text, r'{PERSONAL}', -1)", "if(size(parts) = 1, struct(text AS text, 0L AS n), "
                          + _let("found", f"regexp_extract_all(text, r'{PERSONAL}', 0)",
-                                _let("made", f"transform(found, m -> {pseudonym()})",
-                                     "struct(array_join(transform(parts, (p, i) -> concat(p, coalesce(get(made, i), ''))), '') AS text, "
-                                     "cast(size(filter(made, (x, i) -> x <> found[i])) as long) AS n)")) + ")"))
+                                _let("made", f"transform(found, m -> transform({numbers()}, m -> struct(m AS old, {pseudonym()} AS new)))",
+                                     "struct(array_join(transform(parts, (p, i) -> concat(p, coalesce(array_join(get(made, i).new, ''), ''))), '') AS text, "
+                                     "cast(size(filter(flatten(made), x -> x.new <> x.old)) as long) AS n)")) + ")"))
     others = [c for c in docs.columns if c not in ("text", "n_replaced")]
     made = docs.select(*others, F.col("text").cast("string").alias("text"), F.lit(key).alias("secret"))
     made = made.select(*others, pieces.alias("__made"))
