@@ -9,16 +9,20 @@ OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
 PHONE = r"(?<![0-9+(])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+# A further digit of an international number, in any grouping. With +1, +33 and +34 the length is known.
+NEXT = rf"(?:[ .-](?!{DATE}|{ADDRESS}))?\(?[0-9]\)?"
 # Kinds are told apart again by these patterns, in this order.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": ADDRESS,
     "date": DATE,
-    "phone": PHONE,
+    "phone": rf"(?<![0-9+])\+(?:1(?:{NEXT}){{10}}|3[34](?:{NEXT}){{9}}|[0-9](?:{NEXT}){{7,14}})(?![0-9])|{PHONE}",
     # Digits that may hold cards among other numbers, up to where another kind begins.
     "card": rf"(?<![0-9])[0-9](?:(?:[ -](?!{DATE}|{ADDRESS}|{PHONE}))?+[0-9]){{12,}}+",
+    "plain phone": r"(?<![A-Za-z0-9_]|[0-9][.,])[0-9]{10}(?![A-Za-z0-9_]|[.,][0-9])",
 }
 PERSONAL = "|".join(PATTERNS.values())
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ERA = 270 * 270  # days in a block of dates that are exchanged with each other, about 200 years
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
 
@@ -94,14 +98,15 @@ def pseudonym() -> str:
                  f"date_add(date'0001-01-01', cast(n div {ERA} * {ERA} + p.a * 270 + p.b as int))")
     dates = " ".join(f"WHEN instr(m, '{mark}') > 0 THEN " + _let("n", days[mark], f"if(n is null, m, date_format({moved}, '{form}'))")
                      for mark, form in DATE_FORMATS.items())
-    phone = _let("v", only, _with_digits(
-        f"concat(substr(v, 1, length(v) - 10), {_permuted_digits('right(v, 10)', 'phone')})"))
+    code = f"if(m like '+%', length(regexp_extract(v, '{COUNTRY}', 0)), 0)"
+    phone = _let("v", only, _with_digits(_let(
+        "c", code, f"concat(substr(v, 1, c), {_permuted_digits('substr(v, c + 1)', 'phone')})")))
     body = f"concat(substr(v, 1, 1), {_permuted_digits('substr(v, 2, length(v) - 2)', 'card')})"
     card = _let("v", only, f"if(length(v) not between 13 and 19 OR right(v, 1) <> {_check_digit('substr(v, 1, length(v) - 1)')}, m, "
                 + _with_digits(_let("w", body, f"concat(w, {_check_digit('w')})")) + ")")
     kinds = {k: "r'^(?:" + p + ")$'" for k, p in PATTERNS.items()}
     return (f"CASE WHEN instr(m, '@') > 0 THEN {email} WHEN m rlike {kinds['address']} THEN {address} "
-            f"WHEN m rlike {kinds['date']} THEN CASE {dates} END WHEN m rlike {kinds['phone']} THEN {phone} ELSE {card} END")
+            f"WHEN m rlike {kinds['date']} THEN CASE {dates} END WHEN m rlike {kinds['phone']} OR m rlike '^[0-9]{{10}}[ -]?$' THEN {phone} ELSE {card} END")
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -109,7 +114,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     E-mail addresses, IPv4 addresses, dates, phone numbers and payment cards get values of the same
     format: a number is moved by a permutation of all numbers of its length that depends on `key`,
-    a card keeps its first digit and a right check digit, a date stays
+    a card keeps its first digit and a right check digit, a phone number its country code, a date stays
     a date of its era. Equal values get
     equal pseudonyms in every document. Numbers that fail their kind's check stay, as does all
     other text. NULL and empty texts stay as they are.
