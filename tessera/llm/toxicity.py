@@ -86,14 +86,26 @@ def restore(token: str, cost: np.ndarray) -> str:
     return min((total + cost[a, b, 0], word) for (a, b), (total, word) in states.items())[1]
 
 
+def readings(token: str) -> set[str]:
+    """`token` without the punctuation around it, and with such of it as may stand for letters."""
+    core = token.strip(EDGES)
+    if not core:
+        return {token}
+    start = token.index(core)
+    end = start + len(core)
+    before = [i for i in range(start) if token[i] in DISGUISES]
+    after = [i + 1 for i in range(end, len(token)) if token[i] in DISGUISES]
+    # On each side: none, up to the nearest and up to the furthest of them.
+    return {token[i:j] for i in (start, *before[:1], *before[-1:]) for j in (end, *after[:1], *after[-1:])}
+
+
 def terms(text: str, cost: np.ndarray, known: dict[str, str]) -> set[str]:
     """Distinct lower-case words of a text, disguised ones restored. `known` remembers restorations."""
     text = text.lower()
     words, odd = set(), set()
     for token in set(text.split()):
-        if not token.isalpha():
-            token = token.strip(EDGES) or token
-        (words if token.isalpha() else odd).add(token)
+        for reading in (token,) if token.isalpha() else readings(token):
+            (words if reading.isalpha() else odd).add(reading)
     odd = {t for t in odd if any(map(str.isalpha, t)) and DISGUISED.fullmatch(t)}
     odd.update(re.sub(r"[\W_]", "", m[0]) for m in SPACED.finditer(text))
     for c in LETTERS:
