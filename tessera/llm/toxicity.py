@@ -22,7 +22,8 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c"}
 FILLERS = set("*.-_~^'")
 EDGES = ".,;:!?\"'()[]{}<>#%&*$|+-_/\\~^=`«»“”’…"
-SPACED = re.compile(r"\b[^\W_](?:[ ._*-][^\W_]\b){3,}")
+SINGLE = r"(?:[^\W_]|[@$!|+€(])"
+SPACED = re.compile(rf"(?<![^\W_]){SINGLE}(?:[\s._*-]+{SINGLE}){{2,}}(?![^\W_])")
 DISGUISED = re.compile(r"[a-z0-9@$!|+€(*.\-_~^']{3,24}")
 
 
@@ -65,25 +66,34 @@ def surprise(counts: np.ndarray) -> np.ndarray:
 
 
 def restore(token: str, cost: np.ndarray) -> str:
-    """The likeliest word behind a disguised token.
+    """The likeliest word behind a disguised token, or words if it has spaces.
 
     Viterbi search over the letters each character may stand for. A state is the last two
     letters. A filler, or a letter that repeats the last one, may also be left out at a small cost.
+    A space may be a word's end or nothing.
     """
-    states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # What was read so far is a chain of (chain before, letter), so that long tokens take linear time.
+    states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for char in token:
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        options = DISGUISES.get(char, "" if char in FILLERS else char)
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        options = DISGUISES.get(char, "" if char in FILLERS or char == " " else char)
         for (a, b), (so_far, word) in states.items():
-            moves = [((b, s), so_far + cost[a, b, s] + (c != char), word + c)
+            moves = [((b, s), so_far + cost[a, b, s] + (c != char), (word, c))
                      for c in options for s in (LETTERS.find(c) + 1 or SYMBOLS - 1,)]
-            if char in FILLERS or (word and word[-1] in options):
+            if char == " ":
+                moves = [((a, b), so_far, word), ((b, 0), so_far + cost[a, b, 0], (word, " "))]
+            elif char in FILLERS or (word and word[1] in options):
                 moves.append(((a, b), so_far + (2.0 if char in LETTERS else 0.5), word))
             for state, total, made in moves:
                 if state not in reached or total < reached[state][0]:
                     reached[state] = (total, made)
         states = reached
-    return min((total + cost[a, b, 0], word) for (a, b), (total, word) in states.items())[1]
+    word = min(((total + cost[a, b, 0], word) for (a, b), (total, word) in states.items()), key=lambda x: x[0])[1]
+    letters = []
+    while word:
+        word, letter = word
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def readings(token: str) -> set[str]:
@@ -107,7 +117,10 @@ def terms(text: str, cost: np.ndarray, known: dict[str, str]) -> set[str]:
         for reading in (token,) if token.isalpha() else readings(token):
             (words if reading.isalpha() else odd).add(reading)
     odd = {t for t in odd if any(map(str.isalpha, t)) and DISGUISED.fullmatch(t)}
-    odd.update(re.sub(r"[\W_]", "", m[0]) for m in SPACED.finditer(text))
+    for run in SPACED.finditer(text):
+        single = re.findall(SINGLE, run[0])
+        if any(map(str.isalpha, single)):
+            odd.update(("".join(single), " ".join(single)))
     for c in LETTERS:
         if c * 3 in text:
             odd.update(w for w in words if c * 3 in w)
@@ -116,7 +129,7 @@ def terms(text: str, cost: np.ndarray, known: dict[str, str]) -> set[str]:
             if len(known) > 100_000:
                 known.clear()
             known[token] = restore(token, cost)
-        words.add(known[token])
+        words.update(known[token].split())
     return words
 
 
