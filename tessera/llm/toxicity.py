@@ -24,7 +24,8 @@ FILLERS = set("*.-_~^'")
 EDGES = ".,;:!?\"'()[]{}<>#%&*$|+-_/\\~^=`«»“”’…"
 SINGLE = r"(?:[^\W_]|[@$!|+€(])"
 SPACED = re.compile(rf"(?<![^\W_]){SINGLE}(?:[\s._*-]+{SINGLE}){{2,}}(?![^\W_])")
-DISGUISED = re.compile(r"[a-z0-9@$!|+€(*.\-_~^']{3,24}")
+DISGUISED = re.compile(r"[a-z0-9@$!|+€(*.\-_~^']{3,}")
+REPEATED = re.compile(r"([*.\-_~^'])[*.\-_~^']+|(.)\2{2,}")
 
 
 def symbol_table() -> np.ndarray:
@@ -96,6 +97,11 @@ def restore(token: str, cost: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
+def shortened(token: str) -> str:
+    """`token` with one filler for several in a row, and two of any other character for more."""
+    return REPEATED.sub(lambda m: m[1] or m[2] * 2, token)
+
+
 def readings(token: str) -> set[str]:
     """`token` without the punctuation around it, and with such of it as may stand for letters."""
     core = token.strip(EDGES)
@@ -114,7 +120,7 @@ def terms(text: str, cost: np.ndarray, known: dict[str, str]) -> set[str]:
     text = text.lower()
     words, odd = set(), set()
     for token in set(text.split()):
-        for reading in (token,) if token.isalpha() else readings(token):
+        for reading in (token,) if token.isalpha() else readings(shortened(token)):
             (words if reading.isalpha() else odd).add(reading)
     odd = {t for t in odd if any(map(str.isalpha, t)) and DISGUISED.fullmatch(t)}
     for run in SPACED.finditer(text):
@@ -123,7 +129,7 @@ def terms(text: str, cost: np.ndarray, known: dict[str, str]) -> set[str]:
             odd.update(("".join(single), " ".join(single)))
     for c in LETTERS:
         if c * 3 in text:
-            odd.update(w for w in words if c * 3 in w)
+            odd.update(shortened(w) for w in words if c * 3 in w)
     for token in odd:
         if token not in known:
             if len(known) > 100_000:
