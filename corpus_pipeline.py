@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,15 @@ from tessera.llm.texts import saved
 from tessera.tables import read_table
 
 
-def without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` less those whose doc_id is in `dropped`; rows without a doc_id stay."""
-    return docs.join(saved(spark, dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+def without(spark: SparkSession, docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` less the rows that `find` returns.
+
+    `find` gets the texts with a doc_id that is each row's own, as the documents' ids may be NULL or repeated.
+    """
+    rows = saved(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    found = find(rows.select(F.col("__row").alias("doc_id"), "text"))
+    dropped = saved(spark, found.select(F.col("doc_id").alias("__row")), "dropped")
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +34,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles are alike."""
-    return without(spark, docs, near_duplicates.near_duplicates(spark, docs).where(~F.col("kept")))
+    return without(spark, docs, lambda rows: near_duplicates.near_duplicates(spark, rows).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark table."""
-    found = decontamination.contamination(spark, docs, read_table(spark, sf_dir, "benchmark"))
-    return without(spark, docs, found.where("contaminated"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return without(spark, docs, lambda rows: decontamination.contamination(spark, rows, benchmark).where("contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
