@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,8 @@ SPACE = 32
 
 
 def letter_table() -> np.ndarray:
-    """True for each code point below 65536 that is a letter."""
-    return np.array([chr(i).isalpha() for i in range(1 << 16)])
+    """True for each code point that is a letter."""
+    return np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
 def trigrams(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,7 +27,7 @@ def trigrams(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndar
     Characters other than letters count as spaces. Sequences with two spaces in a row are 0.
     """
     points, ends = code_points([f" {t.lower()} " for t in texts])
-    known = letters[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
+    known = letters[points]
     points = np.where(known, points, SPACE).astype(np.uint64)
     gap = ~known[1:] & ~known[:-1]
     grams = np.zeros(len(points), np.uint64)
@@ -118,6 +119,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `lang_pred` is a learned language, the first in order on ties, or "und" for a text that is
     NULL or has no letter (score 0). `score` is the winner's part of all languages' shares.
+    A repeated row is judged and returned again.
     """
     def batch(texts: list) -> dict:
         preds, scores = [], []

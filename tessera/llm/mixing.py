@@ -70,8 +70,8 @@ def thresholds(spark: SparkSession, rows: DataFrame, weights=(3, 1, 2), share: f
     below the source's threshold. The threshold comes from sums of words by source and leading hash bits: the bucket in which the
     remaining budget runs out is split by the next bits, `REFINEMENTS` times, so no documents are
     sorted and only bucket sums are gathered. A larger budget has a higher threshold, so it keeps
-    all that a smaller one takes. Thresholds fall between documents: a source's total differs
-    from its target by less than its last document.
+    all that a smaller one takes. `rest` words are still to be taken from the `edge` words of the
+    document whose hash is the threshold itself.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(spark, source_targets(sizes, list(weights), share, most_repeats), "mix-targets")
@@ -103,36 +103,39 @@ def thresholds(spark: SparkSession, rows: DataFrame, weights=(3, 1, 2), share: f
                 (F.col("rest") - F.coalesce("used", F.lit(0))).alias("rest"),
                 F.coalesce(F.col("boundary") * width, (F.col("last") + 1) * width,
                            F.col("threshold")).alias("threshold"),
-                # The last bucket holds one document (or equal hashes): take it if that is nearer.
+                # The last bucket holds one document, or several with equal hashes.
                 (F.col("next") - F.coalesce("used", F.lit(0))).alias("edge")), "mix-step")
-    # `edge` words lie at the threshold itself; they are taken if that brings the total nearer.
-    return state.withColumn("threshold", F.col("threshold") + F.when(
-        F.col("edge") < 2 * F.col("rest"), 1).otherwise(0))
+    return state
 
 
 def mix(spark: SparkSession, docs: DataFrame, most_repeats: int = 2, seed: str = "mix", **options) -> DataFrame:
-    """How often the mix takes each document: (doc_id, source, size, source_size, target, copies, taken).
+    """Words that the mix takes from each document: (doc_id, size, source_size, target, taken, source).
 
     Sizes are in words; see `source_targets` for targets and `thresholds` for the choice of documents.
+    One document of a source, at its threshold, is taken in part, so that the source meets its target.
     NULL texts have no words. NULL sources form one source. Copies of a row share its fate.
     """
     rows = saved(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                     _draw(seed).alias("draw")), "mix-sizes")
     chosen = thresholds(spark, rows, most_repeats=most_repeats, **options)
-    copies = _copies(most_repeats)
+    part = F.when((F.col("draw") == F.col("threshold")) & (F.col("edge") > 0),
+                  F.round(F.col("size") * F.least(F.lit(1.0), F.col("rest") / F.col("edge"))).cast("long")).otherwise(0)
     return (rows.join(chosen, F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                    (copies * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target",
+                    (_copies(most_repeats) * F.col("size") + part).alias("taken"), "source"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, most_repeats: int = 2, seed: str = "mix", **options) -> DataFrame:
     """The rows of `docs` that the mix takes, as often as it takes them, numbered in `copy` from 1.
 
+    Documents stay whole: the one at a source's threshold is taken if that brings the source nearer to its target.
     Only the thresholds are joined to the documents, so texts are not shuffled.
     """
     rows = saved(spark, docs.select("source", word_count(F.col("text")).alias("size"), _draw(seed).alias("draw")),
                  "mix-sizes")
-    chosen = thresholds(spark, rows, most_repeats=most_repeats, **options).select("of", "whole", "threshold")
+    nearer = F.when(F.col("edge") < 2 * F.col("rest"), 1).otherwise(0)
+    chosen = thresholds(spark, rows, most_repeats=most_repeats, **options).select(
+        "of", "whole", (F.col("threshold") + nearer).alias("threshold"))
     columns = [c for c in docs.columns if c not in ("copy", "draw", "of", "whole", "threshold")]
     taken = docs.select(*columns).withColumn("draw", _draw(seed)).join(chosen, F.col("source").eqNullSafe(F.col("of")))
     copies = _copies(most_repeats).cast("int")

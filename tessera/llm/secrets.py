@@ -42,9 +42,9 @@ def random_spans(value: str, width: int = 20, limits: dict[str, float] = LIMITS)
     total, spans = 0.0, []
     other = digits = letters = symbols = 0
     for i, char in enumerate(value):
-        for c, step in ((char, 1), (value[i - width], -1)) if i >= width else ((char, 1),):
+        for c, step in ((value[i - width], -1), (char, 1)) if i >= width else ((char, 1),):
             n = counts.get(c, 0)
-            total += term[n + step] - term[n] if n + step <= width else 0.0
+            total += term[n + step] - term[n]
             counts[c] = n + step
             other += step * (c not in HEX)
             digits += step * c.isdigit()
@@ -76,11 +76,12 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[int, int,
 
 
 def scan(docs: DataFrame, allow: tuple[str, ...] = ALLOWED) -> DataFrame:
-    """Secrets in each text: (doc_id, n_assign, n_access, n_hex, n_random, base_sha256, spans).
+    """Secrets in each text: (doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_random).
 
     `spans` lists all secrets as kind:start:end in code points, comma-joined, by start;
     `base_sha256` is the digest of the same list without the "random" ones. A string that fully
     matches a pattern in `allow` is never reported as random. NULL and empty texts have none.
+    A repeated row is scanned and returned again.
     """
     def batch(texts: list) -> dict:
         allowed = re.compile("|".join(f"(?:{p})" if not p.startswith("(?i)") else f"(?i:{p[4:]})" for p in allow)
@@ -96,5 +97,6 @@ def scan(docs: DataFrame, allow: tuple[str, ...] = ALLOWED) -> DataFrame:
             out["spans"].append(",".join(s for s, _ in listed))
         return out
 
-    outputs = {**{f"n_{k}": "long" for k in KINDS}, "base_sha256": "string", "spans": "string"}
+    outputs = {"n_assign": "long", "n_access": "long", "n_hex": "long", "base_sha256": "string", "spans": "string",
+               "n_random": "long"}
     return map_texts(docs, ["doc_id"], batch, outputs)
