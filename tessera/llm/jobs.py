@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (decontamination, language, mixing, near_duplicates, neighbours, pseudonyms,
-                         quality, secrets, token_counts, toxicity)
+                         quality, secrets, token_counts, toxicity, vector_codes)
 from tessera.llm.texts import fold
 from tessera.tables import read_table
 
@@ -76,3 +78,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(spark, embeddings, F.col("vec_id") % 50 == 0)
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors in hexadecimal digits, their errors, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(spark, read_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import scratch_path
+from tessera.session import remove_scratch, scratch_path
 
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
                "boolean": pa.bool_(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
@@ -110,6 +110,24 @@ def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """A loop's tables: each is written as by `saved`, then the one before is deleted.
+
+    So a table must be computed from the one before it, if from any, and nothing else may read that later.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark, self.purpose, self.path = spark, purpose, None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path, before = scratch_path(self.spark, self.purpose), self.path
+        df.write.parquet(path)
+        self.path = path
+        if before:
+            remove_scratch(self.spark, before)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def fold(column: str, parts: int):
     """The part (0 to parts-1) that a row's key falls in, the same on every run and cluster."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts
