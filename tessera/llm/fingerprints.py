@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 STEPS = 4096  # equally likely values that stand for a gamma distribution
-DIGITS = 6  # hexadecimal digits of a sample in the fingerprint
+DIGITS = 4  # hexadecimal digits of a sample in the fingerprint
 
 
 def gamma_values(steps: int = STEPS) -> np.ndarray:
@@ -38,7 +38,7 @@ def _sample(h: Column, log_weight: Column, gamma: Column, log_gamma: Column) ->
     return F.shiftleft(bid, 32).bitwiseOR(name)
 
 
-def fingerprints(docs: DataFrame, keep: list[str], samples: int = 64) -> DataFrame:
+def fingerprints(docs: DataFrame, keep: list[str], samples: int = 64, dealt_by: str | None = None) -> DataFrame:
     """Columns `keep` of each row beside the `fingerprint` of its whole text.
 
     A text's terms are its lower-cased words (runs of characters other than ASCII white space), weighted by how often
@@ -47,18 +47,21 @@ def fingerprints(docs: DataFrame, keep: list[str], samples: int = 64) -> DataFra
     over the sum of the greater ones. Equal texts have equal fingerprints. NULL texts are empty, and texts without
     words have the empty string as fingerprint. Repeated rows are returned each time.
 
-    Texts are shuffled once, by `keep` and the text's hash; all sums then stay where the text is. No group is larger
-    than one text.
+    Texts are shuffled once, by a hash of themselves and `keep`; all sums then stay where the text is. No group is larger
+    than one text. `dealt_by` may name a column of `keep` by whose hash Spark has dealt the rows to partitions already, as
+    a window or join does; then nothing is shuffled. All sums are grouped by `keep`, so it should be short.
     """
     gamma = gamma_values()
     values, logs = F.lit(gamma), F.lit(np.log(gamma))
     keys = [f"k{i}" for i in range(len(keep))]
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    dealt = docs.select(*[F.col(c).alias(k) for c, k in zip(keep, keys)], text.alias("text"),
-                        F.xxhash64(text).alias("content")).repartition(*keys, "content")
+    rows = docs.select(*[F.col(c).alias(k) for c, k in zip(keep, keys)],
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    own = [*keys, "row"]
+    if dealt_by is None:
+        own.append("deal")
+        rows = rows.withColumn("deal", F.xxhash64(*rows.columns)).repartition("deal")
     # Numbers need to differ within a task only, as no row leaves it from here on.
-    own = [*keys, "content", "row"]
-    rows = dealt.withColumn("row", F.monotonically_increasing_id())
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
     words = rows.select(*own, F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
     terms = words.groupBy(*own, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(
         F.ln(F.count(F.lit(1)).cast("double")).alias("log_weight"))
