@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 STEPS = 4096  # equally likely values that stand for a gamma distribution
+NO_WORD = -2000.0  # log weight of the empty string, so low that any word is picked before it
 DIGITS = 4  # hexadecimal digits of a sample in the fingerprint
 
 
@@ -44,8 +45,8 @@ def fingerprints(docs: DataFrame, keep: list[str], samples: int = 64, dealt_by:
     A text's terms are its lower-cased words (runs of characters other than ASCII white space), weighted by how often
     they occur. Each of the `samples` (an even number) picks one term and weight level, so that two texts pick alike
     with a probability that equals the generalised Jaccard similarity of their weights: the sum of the lesser weights
-    over the sum of the greater ones. Equal texts have equal fingerprints. NULL texts are empty, and texts without
-    words have the empty string as fingerprint. Repeated rows are returned each time.
+    over the sum of the greater ones. Equal texts have equal fingerprints. NULL texts are empty. Texts without
+    words are like each other, but like no other text. Repeated rows are returned each time.
 
     Texts are shuffled once, by a hash of themselves and `keep`; all sums then stay where the text is. No group is larger
     than one text. `dealt_by` may name a column of `keep` by whose hash Spark has dealt the rows to partitions already, as
@@ -63,11 +64,11 @@ def fingerprints(docs: DataFrame, keep: list[str], samples: int = 64, dealt_by:
     # Numbers need to differ within a task only, as no row leaves it from here on.
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     words = rows.select(*own, F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
-    terms = words.groupBy(*own, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(
-        F.ln(F.count(F.lit(1)).cast("double")).alias("log_weight"))
+    count = F.ln(F.count(F.lit(1)).cast("double"))
+    terms = words.groupBy(*own, F.xxhash64("word").alias("term")).agg(count.alias("log_weight")).withColumn(
+        "log_weight", F.when(F.col("term") == F.xxhash64(F.lit("")), NO_WORD).otherwise(F.col("log_weight")))
     pairs = terms.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(samples - 2), F.lit(2))))
-    bids = [F.when(F.col("term").isNotNull(), _sample(F.xxhash64("term", F.col("pair") + i), F.col("log_weight"), values, logs))
-            for i in (0, 1)]
+    bids = [_sample(F.xxhash64("term", F.col("pair") + i), F.col("log_weight"), values, logs) for i in (0, 1)]
     picked = pairs.groupBy(*own, "pair").agg(F.min(bids[0]).alias("a"), F.min(bids[1]).alias("b"))
 
     def digits(name: str) -> Column:
@@ -80,8 +81,8 @@ def fingerprints(docs: DataFrame, keep: list[str], samples: int = 64, dealt_by:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of samples that two fingerprints have in common (0 to 1); 1 if both are of texts without words."""
+    """Share of samples that two fingerprints have in common (0 to 1)."""
     count = F.greatest(F.length(a), F.length(b)) / DIGITS
     places = F.sequence(F.lit(0), count.cast("int") - 1)
     same = F.filter(places, lambda i: F.substring(a, i * DIGITS + 1, F.lit(DIGITS)) == F.substring(b, i * DIGITS + 1, F.lit(DIGITS)))
-    return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(F.size(same) / count)
+    return F.size(same) / count

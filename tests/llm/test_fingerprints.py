@@ -30,8 +30,10 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, term string, n int")
     got = {r.n: r for r in fingerprints.fingerprints(docs, ["doc_id", "n", "term"], samples=16).collect()}
     prints = [got[i].fingerprint for i in range(len(texts))]
-    assert prints[:3] == ["", "", ""] and prints[3] == prints[4] == prints[5] and prints[6] == prints[7]
-    assert all(len(p) == 16 * fingerprints.DIGITS for p in prints[3:]) and got[3].doc_id == 3 and got[0].term == "s"
+    assert prints[0] == prints[1] == prints[2] and prints[3] == prints[4] == prints[5] and prints[6] == prints[7]
+    assert all(len(p) == 16 * fingerprints.DIGITS for p in prints) and got[3].doc_id == 3 and got[0].term == "s"
+    pair = spark.createDataFrame([(prints[0], prints[1]), (prints[0], prints[3])], "a string, b string")
+    assert [r.near for r in pair.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()] == [1, 0]
     repeated = spark.createDataFrame([(1, "a b")] * 3, "doc_id long, text string")
     assert fingerprints.fingerprints(repeated, ["doc_id"]).groupBy("fingerprint").count().first()["count"] == 3
     assert fingerprints.fingerprints(docs.where("false"), ["doc_id"]).count() == 0
