@@ -180,3 +180,75 @@ def least_connected(deg: DataFrame, names: DataFrame, id_col: str = "hero_id",
     """
     lowest = rows_at_extreme(deg, degree_col, "min")
     return attach_by_key(lowest, names, id_col, how="inner")
+
+
+def vertices(adj: DataFrame, id_col: str = "hero_id", neighbors_col: str = "neighbors") -> DataFrame:
+    """(id): every distinct vertex, heading or listed."""
+    return (adj.select(F.explode(F.concat(F.array(id_col), neighbors_col)).alias("id")).where("id IS NOT NULL").distinct())
+
+
+def influence(spark: SparkSession, edges: DataFrame, ids: DataFrame, follow: float = 0.85, settled: float = 0.001) -> DataFrame:
+    """(id, score): how likely a walk along the edges is to be at each vertex; all scores sum to 1.
+
+    The walk follows a random edge with probability `follow`, and goes on at a random vertex otherwise, or where no edge
+    leads out. A repeated edge is taken as often as it is listed. Rounds go on until none changes a score by more than the
+    share `settled` of it.
+
+    Edges are written once, with the share of their vertex's score that they pass on, and stay dealt by source; a round
+    shuffles scores and partial sums only. Each round's scores are written to the shared checkpoint folder.
+    """
+    work = scratch_path(spark, "influence")
+    counts = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    out = counts.groupBy("src").agg(F.sum("n").alias("out"))
+    counts.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share")).write.parquet(f"{work}/shares")
+    shares = spark.read.parquet(f"{work}/shares").repartition("src").persist()
+    ids = ids.join(out.select(F.col("src").alias("id"), F.lit(False).alias("end")), "id", "left")
+    ids.select("id", F.coalesce("end", F.lit(True)).alias("end")).write.parquet(f"{work}/ids")
+    start = spark.read.parquet(f"{work}/ids")
+    total = start.count()
+    scores = start.select("id", "end", F.lit(1.0 / max(total, 1)).alias("score"))
+    turn, change = 0, 1.0
+    try:
+        while total and change > settled:
+            at_ends = scores.agg(F.sum(F.when(F.col("end"), F.col("score")))).first()[0] or 0.0
+            given = shares.join(scores, shares["src"] == scores["id"]).select(
+                F.col("dst").alias("id"), (F.col("score") * F.col("share")).alias("gain"), F.lit(None).cast("double").alias("old"),
+                F.lit(None).cast("boolean").alias("end"))
+            own = scores.select("id", F.lit(0.0).alias("gain"), F.col("score").alias("old"), "end")
+            base = (1 - follow + follow * at_ends) / total
+            after = given.union(own).groupBy("id").agg(
+                (F.lit(base) + follow * F.sum("gain")).alias("score"), F.max("old").alias("old"), F.max("end").alias("end"))
+            turn += 1
+            after.write.parquet(f"{work}/round={turn}")
+            latest = spark.read.parquet(f"{work}/round={turn}")
+            change = latest.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+            scores = latest.select("id", "end", "score")
+            if turn > 1:
+                remove_scratch(spark, f"{work}/round={turn - 1}")
+    finally:
+        shares.unpersist()
+        remove_scratch(spark, f"{work}/shares")
+    return scores.select("id", "score")
+
+
+def triangles(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, n_neighbours, n_triangles, clustering) of every vertex; vertices are linked if either lists the other.
+
+    Each link is directed to the end with more links (ties: the greater id). Then no vertex has more than sqrt(2 m) links
+    out among m, hubs included, and a triangle is found once: where the lists of a link's two ends meet.
+    """
+    pair = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    degree = pair.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_neighbours"))
+    ranked = (pair.join(degree.toDF("a", "na"), "a").join(degree.toDF("b", "nb"), "b")
+              .select(F.when(F.col("na") <= F.col("nb"), F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+                      .alias("l")).select(F.col("l.a").alias("low"), F.col("l.b").alias("high")))
+    lists = ranked.groupBy("low").agg(F.collect_list("high").alias("out"))
+    met = (ranked.join(lists, "low").join(lists.toDF("high", "theirs"), "high")
+           .select("low", "high", F.array_intersect("out", "theirs").alias("third")).where(F.size("third") > 0))
+    corners = met.select(F.explode(F.concat(
+        F.array(F.struct(F.col("low").alias("id"), F.size("third").alias("n")), F.struct(F.col("high").alias("id"), F.size("third").alias("n"))),
+        F.transform("third", lambda t: F.struct(t.alias("id"), F.lit(1).alias("n"))))).alias("c"))
+    found = corners.groupBy("c.id").agg(F.sum("c.n").alias("n_triangles"))
+    n, t = F.coalesce("n_neighbours", F.lit(0).cast("long")), F.coalesce("n_triangles", F.lit(0).cast("long"))
+    return ids.join(degree, "id", "left").join(found, "id", "left").select(
+        "id", n.alias("n_neighbours"), t.alias("n_triangles"), F.when(n > 1, 2 * t / (n * (n - 1))).otherwise(0.0).alias("clustering"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.access_log import parsed_log_fields
@@ -43,3 +43,28 @@ def rank_window_counts(counts: DataFrame, key: str = "endpoint",
     """
     ranked = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc(key))
     return ranked.limit(k) if k else ranked
+
+
+def with_last_good(parsed: DataFrame, block: int = 3600) -> DataFrame:
+    """Each line with a 5xx status beside the same host's last good line (status 200 to 399) before that second.
+
+    Returns (line_id, host, ts, endpoint, status, good_line_id, good_ts, good_endpoint). Of several good lines in the latest
+    second the one with the highest line_id counts; the last three are NULL if there is none. Lines without host or time
+    are left out.
+
+    A host's lines are split into blocks of `block` seconds, so that a busy host is spread over many tasks. A block needs
+    only one line of those before it: the last good one.
+    """
+    second = F.unix_timestamp("ts")
+    rows = (parsed.where(F.col("host").isNotNull() & F.col("ts").isNotNull() & F.col("status").isNotNull())
+            .withColumn("second", second).withColumn("block", F.floor(second / block)))
+    good = F.when(F.col("status").between(200, 399), F.struct("ts", "line_id", "endpoint"))
+    wanted = rows.where(good.isNotNull() | F.col("status").between(500, 599))
+    inside = Window.partitionBy("host", "block").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("host").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (wanted.groupBy("host", "block").agg(F.max(good).alias("last"))
+              .select("host", "block", F.max("last").over(before).alias("earlier")))
+    errors = wanted.withColumn("near", F.max(good).over(inside)).where(F.col("status").between(500, 599))
+    found = errors.join(blocks, ["host", "block"]).withColumn("good", F.coalesce("near", "earlier"))
+    return found.select("line_id", "host", "ts", "endpoint", "status", F.col("good.line_id").alias("good_line_id"),
+                        F.col("good.ts").alias("good_ts"), F.col("good.endpoint").alias("good_endpoint"))

@@ -64,3 +64,16 @@ def distinct_words_approx(lines: DataFrame, group: str, text_col: str = "value",
     toks = tokenize(lines, text_col, rule, keep=[group])
     return toks.groupBy(group).agg(
         F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
+
+
+def search_index(lines: DataFrame, document: str, text_col: str = "value", rule: str = "unicode") -> DataFrame:
+    """How often each word occurs in each document, and how strongly it marks it: (word, document, n, weight).
+
+    weight = n ln((D + 1) / (d + 1)) for D documents, d of which hold the word, so a word in all of them has weight 0.
+    Documents without words count in D.
+    """
+    total = lines.select(F.count_distinct(document)).first()[0]
+    counts = word_counts(lines, text_col, rule, by=[document])
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    return counts.join(spread, "word").select(
+        "word", document, "n", (F.col("n") * F.ln(F.lit(total + 1.0) / (F.col("d") + 1))).alias("weight"))

@@ -108,3 +108,16 @@ SELECT book_id, CAST(rank AS INT) AS rank, word, n FROM (
   FROM (SELECT book_id, word, count(*) AS n FROM ({_UNICODE_TOKENS}) GROUP BY book_id, word))
 WHERE rank <= 10
 """
+
+
+def book_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which books each word occurs, how often, and how strongly it marks them."""
+    return text.search_index(_lines(spark, tables_dir, "book_id", "value"), "book_id")
+
+
+BOOK_SEARCH_INDEX_SQL = f"""
+WITH c AS (SELECT word, book_id, count(*) AS n FROM ({_UNICODE_TOKENS}) GROUP BY word, book_id),
+d AS (SELECT word, count(*) AS d FROM c GROUP BY word),
+t AS (SELECT count(DISTINCT book_id) AS total FROM book_lines)
+SELECT c.word, c.book_id, c.n, c.n * ln((t.total + 1) / (d.d + 1)) AS weight FROM c JOIN d ON d.word = c.word, t
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
+from tessera.operators.relational import attach_by_key
 from tessera.tables import read_table
 
 
@@ -156,3 +157,28 @@ SELECT f.src AS hero_a, f.dst AS hero_b, f.n AS n_ab, r.n AS n_ba
 FROM e f JOIN e r ON f.src = r.dst AND f.dst = r.src
 WHERE f.src < f.dst
 """
+
+
+def hero_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every hero: being listed by influential heroes counts for more than being listed often."""
+    lines = _adjacency_lines(spark, tables_dir)
+    scores = graph.influence(spark, graph.to_edges(lines), graph.vertices(lines)).withColumnRenamed("id", "hero_id")
+    return attach_by_key(scores, _names(spark, tables_dir), "hero_id").select("hero_id", "name", "score")
+
+
+def hero_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles around every hero, to tell members of close teams from heroes who merely know many others."""
+    lines = _adjacency_lines(spark, tables_dir)
+    return graph.triangles(graph.to_edges(lines), graph.vertices(lines)).withColumnRenamed("id", "hero_id")
+
+
+HERO_TRIANGLES_SQL = f"""
+WITH e AS ({HERO_GRAPH_EDGES_SQL}),
+l AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+v AS (SELECT hero_id FROM ({_LINES}) UNION SELECT dst FROM e),
+d AS (SELECT a, count(*) AS n FROM l GROUP BY a),
+t AS (SELECT x.a, count(*) AS t FROM l x JOIN l y ON y.a = x.a AND y.b > x.b JOIN l z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT hero_id, coalesce(n, 0) AS n_neighbours, coalesce(t, 0) AS n_triangles,
+       CASE WHEN n > 1 THEN coalesce(t, 0) * 2.0::DOUBLE / (n * (n - 1)) ELSE 0.0::DOUBLE END AS clustering
+FROM v LEFT JOIN d ON d.a = hero_id LEFT JOIN t ON t.a = hero_id
+"""

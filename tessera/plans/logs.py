@@ -133,3 +133,18 @@ def log_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
     return (seconds.groupBy("host", visit)
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("n").alias("n_hits"))
             .select("host", "session_start", "session_end", "n_hits"))
+
+
+def log_error_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each server error beside the same host's last successful request before it."""
+    return logs.with_last_good(_parsed(spark, tables_dir))
+
+
+LOG_ERROR_CONTEXT_SQL = f"""
+WITH p AS (SELECT line_id, host, ts, endpoint, status FROM {_PARSED} WHERE host IS NOT NULL AND ts IS NOT NULL),
+j AS (SELECT e.*, g.line_id AS good_line_id, g.ts AS good_ts, g.endpoint AS good_endpoint,
+             row_number() OVER (PARTITION BY e.line_id ORDER BY g.ts DESC, g.line_id DESC) AS place
+      FROM p e LEFT JOIN p g ON g.host = e.host AND g.ts < e.ts AND g.status BETWEEN 200 AND 399
+      WHERE e.status BETWEEN 500 AND 599)
+SELECT * EXCLUDE (place) FROM j WHERE place = 1
+"""

@@ -1,4 +1,4 @@
-"""Station temperature extremes."""
+"""Station readings: extremes, totals, clean days and usual temperatures."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.units import tenths_celsius_to_fahrenheit
+from tessera.operators import readings
 from tessera.operators.summaries import extreme_reading, extremes_by_substring
+from tessera.session import scratch_path
 from tessera.tables import read_table
 
 READING = ("station_id", "element", "value")
@@ -94,3 +96,49 @@ WHERE element = 'PRCP' AND value IS NOT NULL AND value <> -9999
   AND (q_flag IS NULL OR trim(q_flag) = '')
 GROUP BY station_id, obs_date // 100 ORDER BY station_id, month
 """
+
+
+def station_daily_weather(spark: SparkSession, tables_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """One row per station and day with a column per measure, in °C and mm.
+
+    Readings that can't be used are written to `rejected_path` with all their columns and a reason (default: a new folder
+    `rejected-readings-...` under the shared checkpoint folder).
+    """
+    obs = readings.with_reason(read_table(spark, tables_dir, "weather_obs"))
+    obs.where("reason IS NOT NULL").write.parquet(rejected_path or scratch_path(spark, "rejected-readings"))
+    return readings.daily(obs.where("reason IS NULL"))
+
+
+def station_temperature_quantiles(spark: SparkSession, tables_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Days and usual daily highs (10 %, 50 % and 90 % quantiles) of each station and calendar month, over all years.
+
+    The days are summed up by year in small sketches, written to `summaries_path` in a folder per year (default: a new
+    folder under the shared checkpoint folder), and the result is merged from those. Writing another year, or one year
+    again, touches only its own folder; `readings.usual_values` then needs no days.
+    """
+    path = summaries_path or scratch_path(spark, "temperature-summaries")
+    obs = readings.with_reason(read_table(spark, tables_dir, "weather_obs")).where("reason IS NULL")
+    highs = readings.daily(obs.where(F.upper(F.trim("element")) == "TMAX"))
+    add_years(readings.yearly_summaries(highs), path)
+    return readings.usual_values(spark.read.parquet(path))
+
+
+def add_years(summaries: DataFrame, path: str) -> None:
+    """Store yearly summaries, in place of those of the same years; other years stay as they are."""
+    summaries.write.option("partitionOverwriteMode", "dynamic").partitionBy("year").mode("overwrite").parquet(path)
+
+
+_USABLE = """
+SELECT station_id, upper(trim(element, ' ')) AS e, CAST(try_strptime(lpad(CAST(obs_date AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) AS obs_day, value
+FROM weather_obs
+WHERE upper(trim(element, ' ')) IN ('TMAX', 'TMIN', 'TAVG', 'PRCP', 'SNOW', 'SNWD') AND value <> -9999 AND q_flag IS NULL
+  AND try_strptime(lpad(CAST(obs_date AS VARCHAR), 8, '0'), '%Y%m%d') IS NOT NULL
+"""
+
+STATION_DAILY_WEATHER_SQL = f"""
+SELECT station_id, obs_day,
+       max(value) FILTER (e = 'TMAX') / 10 AS tmax_c, min(value) FILTER (e = 'TMIN') / 10 AS tmin_c,
+       max(value) FILTER (e = 'TAVG') / 10 AS tavg_c, max(value) FILTER (e = 'PRCP') / 10 AS prcp_mm,
+       max(value) FILTER (e = 'SNOW') AS snow_mm, max(value) FILTER (e = 'SNWD') AS snow_depth_mm
+FROM ({_USABLE}) GROUP BY station_id, obs_day
+"""
