@@ -187,48 +187,53 @@ def vertices(adj: DataFrame, id_col: str = "hero_id", neighbors_col: str = "neig
     return (adj.select(F.explode(F.concat(F.array(id_col), neighbors_col)).alias("id")).where("id IS NOT NULL").distinct())
 
 
-def influence(spark: SparkSession, edges: DataFrame, ids: DataFrame, follow: float = 0.85, settled: float = 0.001) -> DataFrame:
+def influence(spark: SparkSession, edges: DataFrame, ids: DataFrame, follow: float = 0.85, steps: int = 4,
+              settled: float = 0.004) -> DataFrame:
     """(id, score): how likely a walk along the edges is to be at each vertex; all scores sum to 1.
 
     The walk follows a random edge with probability `follow`, and goes on at a random vertex otherwise, or where no edge
-    leads out. A repeated edge is taken as often as it is listed. Rounds go on until none changes a score by more than the
-    share `settled` of it.
+    leads out. A repeated edge is taken as often as it is listed.
 
-    Edges are written once, with the share of their vertex's score that they pass on, and stay dealt by source; a round
-    shuffles scores and partial sums only. Each round's scores are written to the shared checkpoint folder.
+    As all walks go on evenly from an end, scores are in proportion to weights w = 1 + `follow` * (weight passed along the
+    edges), which need no account of ends. A round takes `steps` such steps, until one changes no weight by more than the
+    share `settled` of it. Between rounds weights are scaled so that their sum fits the equation. Edges are written once and
+    stay dealt by source; a step shuffles weights and partial sums only.
     """
     work = scratch_path(spark, "influence")
     counts = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     out = counts.groupBy("src").agg(F.sum("n").alias("out"))
     counts.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share")).write.parquet(f"{work}/shares")
     shares = spark.read.parquet(f"{work}/shares").repartition("src").persist()
-    ids = ids.join(out.select(F.col("src").alias("id"), F.lit(False).alias("end")), "id", "left")
-    ids.select("id", F.coalesce("end", F.lit(True)).alias("end")).write.parquet(f"{work}/ids")
-    start = spark.read.parquet(f"{work}/ids")
-    total = start.count()
-    scores = start.select("id", "end", F.lit(1.0 / max(total, 1)).alias("score"))
-    turn, change = 0, 1.0
+    passes = out.select(F.col("src").alias("id"), F.lit(follow).alias("passes"))
+    ids.join(passes, "id", "left").select("id", F.coalesce("passes", F.lit(0.0)).alias("passes"), F.lit(1.0).alias("weight")) \
+        .write.parquet(f"{work}/round=0")
+    weights, turn, change = spark.read.parquet(f"{work}/round=0"), 0, 1.0
+    none = F.lit(None).cast("double")
     try:
-        while total and change > settled:
-            at_ends = scores.agg(F.sum(F.when(F.col("end"), F.col("score")))).first()[0] or 0.0
-            given = shares.join(scores, shares["src"] == scores["id"]).select(
-                F.col("dst").alias("id"), (F.col("score") * F.col("share")).alias("gain"), F.lit(None).cast("double").alias("old"),
-                F.lit(None).cast("boolean").alias("end"))
-            own = scores.select("id", F.lit(0.0).alias("gain"), F.col("score").alias("old"), "end")
-            base = (1 - follow + follow * at_ends) / total
-            after = given.union(own).groupBy("id").agg(
-                (F.lit(base) + follow * F.sum("gain")).alias("score"), F.max("old").alias("old"), F.max("end").alias("end"))
+        while change > settled:
+            count, total, passed = weights.agg(F.count(F.lit(1)), F.sum("weight"), F.sum(F.col("weight") * F.col("passes"))).first()
+            if not count:
+                break
+            before = weights.withColumn("weight", F.col("weight") * (count / (total - passed)))
+            every, after = weights.select("id", F.lit(1.0).alias("gain")), before
+            for _ in range(steps):
+                given = shares.join(after, shares["src"] == after["id"]).select(
+                    F.col("dst").alias("id"), (follow * F.col("weight") * F.col("share")).alias("gain"))
+                after = given.union(every).groupBy("id").agg(F.sum("gain").alias("weight"))
+            both = after.select("id", "weight", none.alias("old"), none.alias("passes")).union(
+                before.select("id", none, "weight", "passes"))
             turn += 1
-            after.write.parquet(f"{work}/round={turn}")
+            both.groupBy("id").agg(F.max("passes").alias("passes"), F.max("weight").alias("weight"), F.max("old").alias("old")) \
+                .write.parquet(f"{work}/round={turn}")
             latest = spark.read.parquet(f"{work}/round={turn}")
-            change = latest.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
-            scores = latest.select("id", "end", "score")
-            if turn > 1:
-                remove_scratch(spark, f"{work}/round={turn - 1}")
+            change = latest.agg(F.max(F.abs(F.col("weight") - F.col("old")) / F.col("weight"))).first()[0]
+            remove_scratch(spark, f"{work}/round={turn - 1}")
+            weights = latest.drop("old")
     finally:
         shares.unpersist()
         remove_scratch(spark, f"{work}/shares")
-    return scores.select("id", "score")
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select("id", (F.col("weight") / F.lit(total)).alias("score"))
 
 
 def triangles(edges: DataFrame, ids: DataFrame) -> DataFrame:
