@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, scratch_path
 
 
 def fit_recommender(ratings: DataFrame, seed: int, rank: int = 10, max_iter: int = 5,
@@ -57,3 +60,72 @@ def predict_pairs(model: ALSModel, pairs: DataFrame, user: str = "user_id",
     """Predicted rating for each (user, item) row of `pairs`."""
     return model.transform(pairs.select(user, item)).select(
         user, item, F.col("prediction").cast("double").alias("prediction"))
+
+
+def numbered(spark: SparkSession, ids: DataFrame, key: str, number: str) -> DataFrame:
+    """(key, number): the distinct ids of `key`, numbered from 0 without gaps, as ALS takes 32-bit ids only.
+
+    Ids are written once, numbered within their partition; only one count per partition passes through one task.
+    """
+    path = scratch_path(spark, f"numbered-{key}")
+    (ids.select(key).where(F.col(key).isNotNull()).distinct()
+     .select(key, F.monotonically_increasing_id().alias("place")).write.parquet(path))
+    placed = spark.read.parquet(path).select(key, F.shiftright("place", 33).alias("part"), F.col("place").bitwiseAND((1 << 33) - 1).alias("place"))
+    counts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("part", F.coalesce(before, F.lit(0)).alias("start"))
+    return placed.join(starts, "part").select(key, (F.col("start") + F.col("place")).cast("int").alias(number))
+
+
+@dataclass
+class Offsets:
+    """Mean rating, and how far each user's and movie's ratings lie from it; few ratings count less."""
+
+    mean: float
+    users: DataFrame
+    items: DataFrame
+
+    def join(self, rows: DataFrame, user: str, item: str) -> DataFrame:
+        """`rows` with `expected`, the mean and both offsets; an unknown user or item adds nothing."""
+        return (rows.join(self.items, item, "left").join(self.users, user, "left")
+                .withColumn("expected", F.lit(self.mean) + F.coalesce("item_offset", F.lit(0.0)) + F.coalesce("user_offset", F.lit(0.0)))
+                .drop("item_offset", "user_offset"))
+
+
+def fit_offsets(ratings: DataFrame, user: str, item: str, rating: str, weight: float = 10.0) -> Offsets:
+    """Offsets of items, then of users from what items explain, as if `weight` more ratings were just the mean."""
+    mean = ratings.agg(F.avg(rating)).first()[0] or 0.0
+    items = ratings.groupBy(item).agg((F.sum(F.col(rating) - mean) / (F.count(F.lit(1)) + weight)).alias("item_offset"))
+    left = F.col(rating) - mean - F.col("item_offset")
+    users = ratings.join(items, item).groupBy(user).agg((F.sum(left) / (F.count(F.lit(1)) + weight)).alias("user_offset"))
+    return Offsets(mean, users, items)
+
+
+def predict_ratings(train: DataFrame, asked: DataFrame, rank: int, reg: float, seed: int, user: str = "user_id",
+                    item: str = "movie_id", rating: str = "rating") -> DataFrame:
+    """`asked` with `prediction`, from factors fitted to what offsets leave unexplained of the ratings in `train`.
+
+    Users and items are numbered in the int columns `user_no` and `item_no` of both tables. Of users or items without a
+    training row only the offsets count, so every prediction is finite.
+    """
+    offsets = fit_offsets(train, user, item, rating)
+    left = offsets.join(train, user, item).select("user_no", "item_no", (F.col(rating) - F.col("expected")).alias("left"))
+    model = fit_recommender(left, seed, rank=rank, reg=reg, user="user_no", item="item_no", rating="left")
+    users = model.userFactors.select(F.col("id").alias("user_no"), F.col("features").alias("of_user"))
+    items = model.itemFactors.select(F.col("id").alias("item_no"), F.col("features").alias("of_item"))
+    product = F.aggregate(F.zip_with("of_user", "of_item", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, x: s + x)
+    return (offsets.join(asked, user, item).join(users, "user_no", "left").join(items, "item_no", "left")
+            .withColumn("prediction", F.col("expected") + F.coalesce(product, F.lit(0.0))).drop("expected", "of_user", "of_item"))
+
+
+def choose_settings(train: DataFrame, settings: Sequence[tuple[int, float]], seed: int, key: Sequence[str] = ("user_id", "movie_id"),
+                    rating: str = "rating", share: int = 10) -> list[dict]:
+    """Each (rank, regularisation) with its root mean square `error` on a tenth of the rows (1 / `share`) that it was not
+    fitted to, best first. The rows set aside depend on a hash of their key alone."""
+    part = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(share))
+    fitted, unseen = train.where(part != 0), train.where(part == 0)
+    found = []
+    for rank, reg in settings:
+        errors = predict_ratings(fitted, unseen, rank, reg, seed, *key, rating).agg(F.avg((F.col("prediction") - F.col(rating)) ** 2))
+        found.append({"rank": rank, "regularisation": reg, "error": (errors.first()[0] or 0.0) ** 0.5})
+    return sorted(found, key=lambda s: s["error"])

@@ -56,3 +56,37 @@ def test_all_users(spark, small_dir):
         "user_id").distinct().count()
     assert out.select("user_id").distinct().count() == users
     assert out.groupBy("user_id").count().where("count <> 10").count() == 0
+
+
+def test_tuned_recommender_predicts_latest_ratings(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "settings")
+    got = plans.recommender_tuning(spark, sf_dir, report_path=path).toPandas()
+    ratings = spark.read.parquet(f"{sf_dir}/ratings.parquet").where("rating IS NOT NULL").toPandas()
+    current = ratings.sort_values(["rated_at", "rating"]).drop_duplicates(["user_id", "movie_id"], keep="last")
+    last = current.sort_values(["rated_at", "movie_id"]).groupby("user_id").tail(1)
+    last = last[last["user_id"].isin(current["user_id"].value_counts().loc[lambda n: n > 1].index)]
+    assert set(zip(got.user_id, got.movie_id, got.rating)) == set(zip(last.user_id, last.movie_id, last.rating)) and len(got) == len(last)
+    train = current.drop(last.index)
+    error = ((got.prediction - got.rating) ** 2).mean() ** 0.5
+    assert error < ((train.rating.mean() - got.rating) ** 2).mean() ** 0.5
+    report = spark.read.json(path)
+    assert report.count() == len(plans.SETTINGS) and not report.where("rank = 10 AND regularisation = 0.01 AND error > 0").isEmpty()
+
+
+def test_settings_are_chosen_without_the_latest_ratings(spark, tmp_path):
+    # Made-up ratings with ids beyond 32 bits. The latest ones are changed in the second table.
+    rows = [(2 ** 40 * u, -(2 ** 50) + i, 1 + (u * i) % 5, 100 * i + u) for u in range(30) for i in range(12) if (u + i) % 3]
+    latest = {}
+    for r in rows:
+        latest[r[0]] = max(latest.get(r[0], r), r, key=lambda x: (x[3], x[1]))
+    for name, made in (("a", rows), ("b", [(*r[:2], 6 - r[2], r[3]) if r in latest.values() else r for r in rows])):
+        spark.createDataFrame(made, "user_id long, movie_id long, rating int, rated_at long").coalesce(1).write.parquet(
+            str(tmp_path / name / "ratings.parquet"))
+    a, b = ({(r.user_id, r.movie_id): r.prediction for r in plans.recommender_tuning(spark, str(tmp_path / n)).collect()} for n in "ab")
+    assert a.keys() == b.keys() == {r[:2] for r in latest.values()}
+    assert all(abs(a[k] - b[k]) < 1e-3 for k in a)
+
+
+def test_numbers_have_no_gaps(spark):
+    ids = spark.createDataFrame([(2 ** 40 * (i % 50),) for i in range(200)] + [(None,)], "id long").repartition(7)
+    assert sorted(r.n for r in recommend.numbered(spark, ids, "id", "n").collect()) == list(range(50))
