@@ -45,8 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    key = spark.conf.get("spark.tessera.pseudonymKey", "tessera")
-    return pseudonyms.pseudonymise(docs, key).select(*docs.columns)
+    return pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

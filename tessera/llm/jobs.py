@@ -66,7 +66,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, key=spark.conf.get("spark.tessera.pseudonymKey", "tessera"))
+    return pseudonyms.pseudonymise(docs, key=pseudonyms.session_key(spark))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

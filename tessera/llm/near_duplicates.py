@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -148,10 +150,14 @@ def _links(groups: DataFrame, id_type: str, size: int, least: float, percent: in
     def run(batches):
         for batch in batches:
             rows = []
-            for g in batch.to_pylist():
-                sets = [np.array(c, np.int64).view(np.uint64) for c in g["contents"]]
+            for i in range(batch.num_rows):  # one group at a time, its shingles as arrays
+                contents = batch.column("contents")[i].values
+                ends = contents.offsets.to_numpy()
+                hashes = contents.values.to_numpy().view(np.uint64)
+                sets = [hashes[a:b] for a, b in itertools.pairwise(ends)]
+                g = batch.slice(i, 1).select(["low", "high", "ids", "blocks"]).to_pylist()[0]
                 regs = registers(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), size)
-                blocks, full = np.array(g["blocks"]), [frozenset(s.tolist()) for s in sets]
+                blocks = np.array(g["blocks"])
                 root = list(range(len(sets)))
 
                 def top(i: int) -> int:
@@ -160,13 +166,13 @@ def _links(groups: DataFrame, id_type: str, size: int, least: float, percent: in
                         i = root[i]
                     return i
 
-                for i in range(len(sets)):
-                    for j in _partners(regs, blocks, i, g["low"] != g["high"], least).tolist():
-                        if top(i) != top(j):
-                            both = len(full[i] & full[j])
-                            if 100 * both >= percent * (len(full[i]) + len(full[j]) - both):
-                                root[top(i)] = top(j)
-                                rows.append((g["ids"][i], g["ids"][j]))
+                for a in range(len(sets)):
+                    for b in _partners(regs, blocks, a, g["low"] != g["high"], least).tolist():
+                        if top(a) != top(b):
+                            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                            if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                                root[top(a)] = top(b)
+                                rows.append((g["ids"][a], g["ids"][b]))
             kind = batch.schema.field("pivot").type
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], type=kind) for k in (0, 1)], names=["a", "b"])
 

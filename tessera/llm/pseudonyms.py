@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import secrets
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -109,6 +111,18 @@ def pseudonym() -> str:
             f"WHEN m rlike {kinds['date']} THEN CASE {dates} END WHEN m rlike {kinds['phone']} OR m rlike '^[0-9]{{10}}[ -]?$' THEN {phone} ELSE {card} END")
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key set as `spark.tessera.pseudonymKey`, or a random one that lasts as long as the session.
+
+    Set it to your own secret to get the same pseudonyms in several sessions.
+    """
+    key = spark.conf.get("spark.tessera.pseudonymKey", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("spark.tessera.pseudonymKey", key)
+    return key
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with personal data in `text` replaced, and the number of values replaced in `n_replaced`.
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,19 @@ ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "s
                "array<double>": pa.list_(pa.float64())}
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches`, with about `size` bytes of text at once, as Python strings and what is made of them take
+    many times as much memory. A longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def map_texts(docs: DataFrame, keep: list[str], fn: Callable[[list], dict],
               outputs: dict[str, str]) -> DataFrame:
     """Columns `keep` of `docs` beside the columns that `fn` computes from each batch of texts.
@@ -31,7 +45,7 @@ def map_texts(docs: DataFrame, keep: list[str], fn: Callable[[list], dict],
     kinds = {n: ARROW_TYPES[t] for n, t in outputs.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "__text"):
             made = fn(batch.column(batch.num_columns - 1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], *(pa.array(made[n], type=t) for n, t in kinds.items())],

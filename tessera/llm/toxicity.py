@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import bounded_sample, chunks, code_points, fit_logistic, map_texts
+from tessera.llm.texts import bounded_sample, chunks, code_points, fit_logistic, map_texts, text_slices
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = len(LETTERS) + 2  # 0 is a word's edge, the last stands for every other letter
@@ -43,7 +43,7 @@ def character_counts(docs: DataFrame) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(SYMBOLS ** 3, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             texts = [t for t in batch.column("text").to_pylist() if t]
             for a, b in chunks(texts):
                 points, _ = code_points([t.lower() + "  " for t in texts[a:b]])
@@ -172,8 +172,7 @@ class ToxicityModel:
         best = max(chances)
         return [1.0, math.log(best / (1 - best)), math.log(len(chances)), math.log(len(words))]
 
-    def scores(self, texts: list) -> list[float]:
-        known: dict[str, str] = {}
+    def scores(self, texts: list, known: dict[str, str]) -> list[float]:
         found = [self.signs(t, known) for t in texts]
         return [max(self.otherwise, float(1 / (1 + np.exp(-self.weights @ s)))) if s else self.otherwise for s in found]
 
@@ -201,7 +200,7 @@ def fit(docs: DataFrame, labels: DataFrame, corpus: DataFrame, fit_rows: int = 1
     def count(only: frozenset | None):
         def run(batches):
             known: dict[str, str] = {}
-            for batch in batches:
+            for batch in text_slices(batches, "text", 1 << 19):  # most terms of a text are a key of their own here
                 n: Counter = Counter()
                 for text in batch.column("text").to_pylist():
                     words = terms(text, cost, known)
@@ -233,9 +232,10 @@ def fit(docs: DataFrame, labels: DataFrame, corpus: DataFrame, fit_rows: int = 1
             evidence[term] = chance
     model = ToxicityModel(cost, evidence, base / 10, np.zeros(4))
 
+    remembered: dict[str, str] = {}  # each task has its own
+
     def describe(texts: list) -> dict:
-        known: dict[str, str] = {}
-        return {"signs": [model.signs(t, known) for t in texts]}
+        return {"signs": [model.signs(t, remembered) for t in texts]}
 
     found = (map_texts(rows.join(F.broadcast(sample), "doc_id"), ["toxic"], describe, {"signs": "array<double>"})
              .where(F.size("signs") > 0).toPandas())
@@ -250,4 +250,5 @@ def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_i
 
     NULL and empty texts have the lowest score.
     """
-    return map_texts(docs, list(keep), lambda texts: {"score": model.scores(texts)}, {"score": "double"})
+    remembered: dict[str, str] = {}  # each task has its own
+    return map_texts(docs, list(keep), lambda texts: {"score": model.scores(texts, remembered)}, {"score": "double"})
