@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import chunks, code_points, map_texts, saved, scrambled, word_hashes
+from tessera.llm.texts import Steps, chunks, code_points, discard, map_texts, saved, scrambled, word_hashes
 
 MANTISSA = 10  # bits kept after the leading zeros; registers hold 6 + 10 bits
 ROWS = 5  # registers in a band
@@ -185,17 +185,18 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     Each round takes the smallest label among the neighbours, and then that label's own label,
     which halves long paths; it ends when no label changes.
     """
+    steps = Steps(spark, "labels")
     both = saved(spark, links.union(links.select("b", "a")).toDF("id", "other").distinct(), "links")
-    labels = saved(spark, both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), "labels")
+    labels = steps.save(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")))
     while True:
         seen = labels.select(F.col("id").alias("other"), F.col("component").alias("theirs"))
         near = both.join(seen, "other").groupBy("id").agg(F.min("theirs").alias("near"))
         nearest = labels.join(near, "id").select("id", F.col("component").alias("old"),
                                                  F.least("component", "near").alias("other"))
-        after = saved(spark, nearest.join(seen, "other").select(
-            "id", "old", F.least("other", "theirs").alias("component")), "labels")
+        after = steps.save(nearest.join(seen, "other").select("id", "old", F.least("other", "theirs").alias("component")))
         labels = after.select("id", "component")
         if after.where("component < old").isEmpty():
+            discard(spark, both)
             return labels
 
 
@@ -237,11 +238,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, k: int = 5, percent: i
     def full(texts: list) -> dict:
         return {"content": [shingles([t or ""], k)[0].view(np.int64) for t in texts]}
 
-    sets = saved(spark, map_texts(texts, ["doc_id"], full, {"content": "array<long>"}), "shingles")
-    links = _links(_grouped(near, sets), id_type, size, least, percent)
+    sets = map_texts(texts, ["doc_id"], full, {"content": "array<long>"})
+    links = saved(spark, _links(_grouped(near, sets), id_type, size, least, percent), "pairs")
     found = components(spark, links)
+    contents = saved(spark, sketches.select("doc_id", "n_shingles", "content"), "contents")
+    discard(spark, sketches, groups, near, links)
     named = classes.join(found, F.col("rep") == F.col("id"), "left").select(
         "content", F.coalesce("component", "rep").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return (sketches.select("doc_id", "n_shingles", "content").join(named, "content", "left")
+    return (contents.join(named, "content", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -121,7 +122,18 @@ def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """`df` written as a table in the shared checkpoint folder and read back, which cuts its lineage."""
     path = scratch_path(spark, f"{purpose}-{uuid.uuid4().hex[:6]}")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    WRITTEN[table] = path
+    return table
+
+
+WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def discard(spark: SparkSession, *tables: DataFrame) -> None:
+    """Delete tables that `saved` returned. Nothing may read them any more."""
+    for table in tables:
+        remove_scratch(spark, WRITTEN.pop(table))
 
 
 class Steps:
