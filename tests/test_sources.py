@@ -87,3 +87,11 @@ def test_header_csv_keeps_doubled_quotes_and_pinned_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,name,code\n1,"Ann ""A"" Lee",00501\n2,Bo,00007\n')
     df = read_csv_with_header(spark, str(tmp_path), types={"code": "string", "id": "bigint"})
     assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, 'Ann "A" Lee', "00501"), (2, "Bo", "00007")]
+
+
+def test_keys_with_spaces_and_signs(spark, tmp_path):
+    names = ["My Book", "a+b", "50% é"]
+    for name in names:
+        (tmp_path / f"{name}.txt").write_text("line")
+    got = read_keyed_text(spark, str(tmp_path), "book", "string").collect()
+    assert sorted(r.book for r in got) == sorted(names)
