@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,23 +33,27 @@ def people_count_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_histogram(read_table(spark, tables_dir, "persons", "age"), "age")
 
 
-def select_age_range(spark: SparkSession, roster: DataFrame, low: int, high: int,
-                     view: str = "roster") -> DataFrame:
+def select_age_range(spark: SparkSession, roster: DataFrame, low: int, high: int) -> DataFrame:
     """Register `roster` as a temporary view and select low <= age <= high in SQL.
 
-    The bounds are bound as named parameters, never pasted into the statement.
+    The view has a name of its own and is dropped again, so that no view of the caller is replaced. The bounds are bound as
+    named parameters, never pasted into the statement.
     """
-    roster.createOrReplaceTempView(view)
-    return spark.sql(
-        f"SELECT person_id, name, age, friends FROM {view} WHERE age BETWEEN :low AND :high",
-        args={"low": low, "high": high})
+    view = f"roster_{uuid.uuid4().hex}"
+    roster.createTempView(view)
+    try:
+        return spark.sql(
+            f"SELECT person_id, name, age, friends FROM {view} WHERE age BETWEEN :low AND :high",
+            args={"low": low, "high": high})
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def teenagers_sql(spark: SparkSession, tables_dir: str, low: int = 13,
                   high: int = 19) -> DataFrame:
     """Persons aged 13 to 19 inclusive, selected through SQL over a view of the roster."""
     persons = read_table(spark, tables_dir, "persons", *ROSTER)
-    return select_age_range(spark, persons, low, high, view="persons")
+    return select_age_range(spark, persons, low, high)
 
 
 def friends_mean_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
