@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import Steps, chunks, code_points, discard, map_texts, saved, scrambled, word_hashes
@@ -115,11 +116,11 @@ def _grouped(members: DataFrame, content: DataFrame) -> DataFrame:
                  F.collect_list("content").alias("contents")))
 
 
-def _partners(regs: np.ndarray, blocks: np.ndarray, i: int, across: bool, least: float) -> np.ndarray:
-    """Later rows than i, from the other block if the blocks differ, whose estimate is at least `least`."""
+def _partners(regs: np.ndarray, ids: np.ndarray, blocks: np.ndarray, i: int, across: bool, least: float) -> np.ndarray:
+    """Later rows than i, other documents of the other block if the blocks differ, whose estimate is at least `least`."""
     later = np.arange(i + 1, len(regs))
     if across:
-        later = later[blocks[later] != blocks[i]]
+        later = later[(blocks[later] != blocks[i]) & (ids[later] != ids[i])]
     return later[estimated_similarity(regs[i], regs[later]) >= least] if len(later) else later
 
 
@@ -130,9 +131,9 @@ def _alike(groups: DataFrame, id_type: str, size: int, least: float) -> DataFram
             rows = []
             for g in batch.to_pylist():
                 regs = np.frombuffer(b"".join(g["contents"]), np.uint16).reshape(-1, size)
-                blocks, near = np.array(g["blocks"]), set()
+                ids, blocks, near = np.array(g["ids"]), np.array(g["blocks"]), set()
                 for i in range(len(regs)):
-                    found = _partners(regs, blocks, i, g["low"] != g["high"], least)
+                    found = _partners(regs, ids, blocks, i, g["low"] != g["high"], least)
                     if len(found):
                         near.update([i, *found.tolist()])
                 rows += [(g["pivot"], g["low"], g["high"], g["blocks"][i], g["ids"][i]) for i in sorted(near)]
@@ -146,7 +147,10 @@ def _alike(groups: DataFrame, id_type: str, size: int, least: float) -> DataFram
 
 
 def _links(groups: DataFrame, id_type: str, size: int, least: float, percent: int) -> DataFrame:
-    """Links that hold on full sets: as many as join each two blocks' members, not all pairs."""
+    """(pivot, a, b): each member `b` of two blocks with one document `a` that links on full sets lead to.
+
+    `a` is the pivot wherever links lead to it.
+    """
     def run(batches):
         for batch in batches:
             rows = []
@@ -155,9 +159,9 @@ def _links(groups: DataFrame, id_type: str, size: int, least: float, percent: in
                 ends = contents.offsets.to_numpy()
                 hashes = contents.values.to_numpy().view(np.uint64)
                 sets = [hashes[a:b] for a, b in itertools.pairwise(ends)]
-                g = batch.slice(i, 1).select(["low", "high", "ids", "blocks"]).to_pylist()[0]
+                g = batch.slice(i, 1).select(["pivot", "low", "high", "ids", "blocks"]).to_pylist()[0]
                 regs = registers(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), size)
-                blocks = np.array(g["blocks"])
+                ids, blocks = np.array(g["ids"]), np.array(g["blocks"])
                 root = list(range(len(sets)))
 
                 def top(i: int) -> int:
@@ -167,16 +171,43 @@ def _links(groups: DataFrame, id_type: str, size: int, least: float, percent: in
                     return i
 
                 for a in range(len(sets)):
-                    for b in _partners(regs, blocks, a, g["low"] != g["high"], least).tolist():
+                    for b in _partners(regs, ids, blocks, a, g["low"] != g["high"], least).tolist():
                         if top(a) != top(b):
                             both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                             if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                                 root[top(a)] = top(b)
-                                rows.append((g["ids"][a], g["ids"][b]))
+                first: dict[int, object] = {}
+                for a in sorted(range(len(sets)), key=lambda a: g["ids"][a] != g["pivot"]):
+                    lead = first.setdefault(top(a), g["ids"][a])
+                    if lead != g["ids"][a]:
+                        rows.append((g["pivot"], lead, g["ids"][a]))
             kind = batch.schema.field("pivot").type
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], type=kind) for k in (0, 1)], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], type=kind) for k in range(3)], names=["pivot", "a", "b"])
+
+    return groups.mapInArrow(run, f"pivot {id_type}, a {id_type}, b {id_type}")
+
+
+def _beside_pivot(members: DataFrame) -> DataFrame:
+    """Each block's members and the pivot, to be compared with each other."""
+    pivots = members.where("doc_id = pivot").select("pivot", "doc_id", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
+    return members.where("doc_id <> pivot").select("pivot", "doc_id", "block").union(pivots).select(
+        "*", F.col("block").alias("low"), F.col("block").alias("high"))
 
-    return groups.mapInArrow(run, f"a {id_type}, b {id_type}")
+
+def _beside_rest(members: DataFrame, rest: DataFrame, block_shingles: int) -> DataFrame:
+    """Each block's members and each block of the group's `rest`, to be compared with each other."""
+    shares = rest.groupBy("pivot").agg(_blocks(block_shingles).alias("rests"))
+    every = members.join(shares, "pivot").select("pivot", "doc_id", "blocks", F.col("block").alias("low"),
+                                                 F.explode(F.expr("sequence(0L, rests - 1)")).alias("part"), F.lit(0).alias("block"))
+    others = rest.join(shares, "pivot").select("pivot", "doc_id", "blocks", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("low"),
+                                               F.expr("pmod(xxhash64(doc_id), rests)").alias("part"), F.lit(1).alias("block"))
+    return every.union(others).select("pivot", "doc_id", F.col("block").cast("long").alias("block"), "low",
+                                      (F.col("blocks") + F.col("part")).alias("high"))
+
+
+def _blocks(block_shingles: int) -> Column:
+    """Blocks to cut a group into: of about `block_shingles`, but not more than it has members."""
+    return F.least(F.ceil(F.sum("n_shingles") / block_shingles), F.count(F.lit(1)))
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -210,8 +241,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, k: int = 5, percent: i
 
     Texts with equal sets count as one. The rest are compared where a band of sketch registers is
     equal, which at a similarity of 0.8 fails for 3 pairs in a million. Texts that share a band
-    belong to the group of its smallest id. A large group is cut into blocks of about `block_shingles`
-    shingles, and each two blocks are a task's work. Sketch estimates leave few pairs to compare in full.
+    belong to the group of its smallest id, the pivot. A large group is cut into blocks of about `block_shingles`
+    shingles. Each block is compared with itself and the pivot, which ties near copies in all blocks together. Only
+    the rest, which no links lead to the pivot, are compared with all blocks. Sketch estimates leave few pairs to
+    compare in full.
     """
     size = bands * ROWS
     least = percent / 100 - 4.5 * (percent / 100 * (1 - percent / 100) / size) ** 0.5
@@ -224,25 +257,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, k: int = 5, percent: i
     pivots = banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
     groups = saved(spark, banded.join(pivots.where("pivot < last"), "key")
                    .select("pivot", "doc_id", "n_shingles").distinct(), "band-groups")
-    blocks = groups.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    members = (groups.join(blocks, "pivot")
-               .select("pivot", "doc_id", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), other)
-               .select("pivot", "doc_id", "block", F.least("block", "other").alias("low"),
-                       F.greatest("block", "other").alias("high")))
-
-    near = saved(spark, _alike(_grouped(members, single.select("doc_id", F.col("sketch").alias("content"))),
-                               id_type, size, least), "alike")
-    texts = docs.select("doc_id", "text").join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    blocks = groups.groupBy("pivot").agg(_blocks(block_shingles).alias("blocks"))
+    members = groups.join(blocks, "pivot").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
 
     def full(texts: list) -> dict:
         return {"content": [shingles([t or ""], k)[0].view(np.int64) for t in texts]}
 
-    sets = map_texts(texts, ["doc_id"], full, {"content": "array<long>"})
-    links = saved(spark, _links(_grouped(near, sets), id_type, size, least, percent), "pairs")
-    found = components(spark, links)
+    def linked(compared: DataFrame) -> DataFrame:
+        content = single.select("doc_id", F.col("sketch").alias("content"))
+        near = saved(spark, _alike(_grouped(compared, content), id_type, size, least), "alike")
+        texts = docs.select("doc_id", "text").join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+        sets = map_texts(texts, ["doc_id"], full, {"content": "array<long>"})
+        links = saved(spark, _links(_grouped(near, sets), id_type, size, least, percent), "pairs")
+        discard(spark, near)
+        return links
+
+    links = linked(_beside_pivot(members))
+    settled = links.where("a = pivot").select("pivot", F.col("b").alias("doc_id"))
+    large = members.where("blocks > 1")
+    rest = saved(spark, large.where("doc_id <> pivot").join(settled, ["pivot", "doc_id"], "left_anti"), "rest")
+    parts = [links] if rest.isEmpty() else [links, linked(_beside_rest(large, rest, block_shingles))]
+    found = components(spark, functools.reduce(DataFrame.union, parts).select("a", "b"))
     contents = saved(spark, sketches.select("doc_id", "n_shingles", "content"), "contents")
-    discard(spark, sketches, groups, near, links)
+    discard(spark, sketches, groups, rest, *parts)
     named = classes.join(found, F.col("rep") == F.col("id"), "left").select(
         "content", F.coalesce("component", "rep").alias("component"))
     component = F.coalesce("component", "doc_id")
