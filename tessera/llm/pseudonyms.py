@@ -26,6 +26,7 @@ PATTERNS = {
 PERSONAL = "|".join(PATTERNS.values())
 COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ERA = 270 * 270  # days in a block of dates that are exchanged with each other, about 200 years
+WINDOW = 64  # groups of digits that are searched for cards at once
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
 
 
@@ -80,12 +81,20 @@ def numbers() -> str:
     row = "array_join(slice(groups, k, n), '')"
     valid = _let("v", f"regexp_replace({row}, '[^0-9]', '')",
                  f"if(length(v) between 13 and 19, right(v, 1) = {_check_digit('substr(v, 1, length(v) - 1)')}, false)")
-    longest = "k = 1 AND (n = size(groups) OR length(regexp_replace(array_join(slice(groups, 1, n + 1), ''), '[^0-9]', '')) > 19)"
+    longest = ("w = 0 AND k = 1 AND (n = size(groups) OR "
+               "length(regexp_replace(array_join(slice(groups, 1, n + 1), ''), '[^0-9]', '')) > 19)")
     sizes = f"filter(sequence(1, least(19, size(groups) - k + 1)), n -> {valid} AND ({longest} OR NOT {row} rlike '(?<![0-9])[0-9]{{1,2}}(?![0-9])'))"
-    cut = (f"aggregate(sequence(1, size(groups)), struct(0 AS upto, cast(array() AS array<string>) AS made), (s, k) -> if(k <= s.upto, s, "
+    none = "cast(array() AS array<string>)"
+    cut = (f"aggregate(sequence(1, least({WINDOW}, size(groups))), struct(o.upto AS upto, {none} AS made), (s, k) -> if(k <= s.upto, s, "
            + _let("size", f"coalesce(array_max({sizes}), 1)",
-                  "struct(k + size - 1 AS upto, array_append(s.made, array_join(slice(groups, k, size), '')) AS made)") + ")).made")
-    return f"if(m rlike r'^(?:{PATTERNS['card']})$', {_let('groups', "regexp_extract_all(m, '[0-9]+[ -]?', 0)", cut)}, array(m))"
+                  "struct(k + size - 1 AS upto, array_append(s.made, array_join(slice(groups, k, size), '')) AS made)") + "))")
+    window = _let("w", "size(o.made)", _let("groups", "regexp_extract_all(part, '[0-9]+[ -]?', 0)", _let(
+        "c", cut, f"struct(greatest(c.upto - {WINDOW}, 0) AS upto, array_append(o.made, c.made) AS made)")))
+    # Long lists are cut a window at a time, each with the groups that a card may reach into, so that time grows with length.
+    group = "(?:[0-9]++[ -]?+)"
+    parts = f"regexp_extract_all(m, '(?=({group}{{1,{WINDOW + 20}}}+)){group}{{1,{WINDOW}}}+', 1)"
+    cards = f"flatten(aggregate({parts}, struct(0 AS upto, cast(array() AS array<array<string>>) AS made), (o, part) -> {window}).made)"
+    return f"if(m rlike r'^(?:{PATTERNS['card']})$', {cards}, array(m))"
 
 
 def pseudonym() -> str:
