@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import text
+from tessera.operators import spelling, text
 from tessera.tables import read_table
 
 
@@ -121,3 +121,8 @@ d AS (SELECT word, count(*) AS d FROM c GROUP BY word),
 t AS (SELECT count(DISTINCT book_id) AS total FROM book_lines)
 SELECT c.word, c.book_id, c.n, c.n * ln((t.total + 1) / (d.d + 1)) AS weight FROM c JOIN d ON d.word = c.word, t
 """
+
+
+def book_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all books that look like misspellings of much more common words, with the likely correction."""
+    return spelling.spelling_suggestions(text.word_counts(_lines(spark, tables_dir, "value"), rule="unicode"))

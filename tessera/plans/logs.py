@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.access_log import utc_hour_start
-from tessera.operators import logs
+from tessera.operators import logs, visits
 from tessera.operators.relational import top_k, top_k_per_group
 from tessera.tables import read_table
 
@@ -148,3 +148,8 @@ j AS (SELECT e.*, g.line_id AS good_line_id, g.ts AS good_ts, g.endpoint AS good
       WHERE e.status BETWEEN 500 AND 599)
 SELECT * EXCLUDE (place) FROM j WHERE place = 1
 """
+
+
+def log_common_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of two or three pages that at least 2 % of visits request in the same order."""
+    return visits.common_paths(spark, visits.visit_lines(_parsed(spark, tables_dir)))
