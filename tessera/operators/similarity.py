@@ -20,11 +20,12 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
 def in_blocks(rows: DataFrame, user: str, block_rows: int) -> DataFrame:
     """`rows` once for every two of their user's blocks that they belong to: columns _low, _high, _block.
 
-    A user with n rows has ceil(n / block_rows) blocks, which most users have one of.
+    A user with n rows has ceil(n / block_rows) blocks. Most users have one; only the others are joined.
     """
-    blocks = rows.groupBy(user).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("_blocks"))
+    counts = rows.groupBy(user).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("_blocks"))
+    blocks = counts.where("_blocks > 1")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other")
-    return (rows.join(blocks, user)
+    return (rows.join(blocks, user, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1).cast("long")))
             .select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_blocks").alias("_block"), other)
             .select(*rows.columns, "_block", F.least("_block", "_other").alias("_low"),
                     F.greatest("_block", "_other").alias("_high")))

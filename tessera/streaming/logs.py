@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import logs
-from tessera.snapshots import read_newest, version_path
+from tessera.session import remove_scratch
+from tessera.snapshots import next_version, read_newest, version_path
 
 # Schema of arriving log records: an increasing line id, the arrival time, the raw line.
 LOG_RECORD_SCHEMA = "line_id bigint, arrived_at timestamp, value string"
@@ -85,14 +86,22 @@ def publish(result: DataFrame, name: str, fmt: str = "memory", mode: str = "comp
 
 
 def publish_complete(result: DataFrame, name: str, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                     available_now: bool = True, interval: str | None = None, keep: int = 10) -> StreamingQuery:
     """Publish the whole result table on every trigger as a new snapshot in the folder `out_dir`,
     under the query name `name`. Progress and aggregate state live in `checkpoint_dir`.
 
-    `read_published` returns the newest finished snapshot, so readers never meet a half-written table.
+    `read_published` returns the newest finished snapshot, so readers never meet a half-written table. Each run leaves the
+    newest `keep` snapshots that it wrote; a reader has as many triggers' time to finish. Numbers go on from those in the
+    folder, so a query with new progress publishes the newest table too.
     """
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(out_dir, epoch))
+        path = version_path(out_dir, next_version(batch.sparkSession, out_dir))
+        batch.write.parquet(path)
+        written.append(path)
+        while len(written) > keep:
+            remove_scratch(batch.sparkSession, written.pop(0))
 
     writer = (result.writeStream.outputMode("complete").queryName(name)
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write))

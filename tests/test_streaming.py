@@ -133,3 +133,14 @@ def test_a_line_from_the_future_closes_no_windows(spark):
     _wait(stream.watermarked_windows_query(spark, incoming, out, ckpt, name="t_future", files_per_trigger=1))
     seen = {r.endpoint for r in spark.read.parquet(out).collect()}
     assert seen == {f"/{i}" for i in range(5)}
+
+
+def test_old_published_copies_are_deleted(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i in range(6):
+        spark.range(i, i + 1).coalesce(1).write.mode("append").parquet(source)
+    for run in ("first", "second"):  # the second starts without progress
+        counts = spark.readStream.schema("id long").option("maxFilesPerTrigger", 2).parquet(source).groupBy().count()
+        stream.publish_complete(counts, f"copies_{run}", out, str(tmp_path / run), keep=2).awaitTermination()
+        assert stream.read_published(spark, out).first()[0] == 6
+    assert len(list((tmp_path / "out").glob("version=*"))) == 4
