@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,24 +12,50 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_root, scratch_path
 
 
+@dataclass
+class Recommender:
+    """A fitted ALS model. `numbers` has, for each id column that ALS can't take as it is, the table of
+    its ids and the numbers that stand for them in the model."""
+
+    model: ALSModel
+    numbers: dict[str, DataFrame] = field(default_factory=dict)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the model's numbers; those with an id that the model never saw may drop out."""
+        for key in set(self.numbers) & set(rows.columns):
+            rows = rows.join(self.numbers[key], key)
+        return rows
+
+
+def _wide_ids(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Those of `keys` that hold ids beyond 32 bits."""
+    ends = rows.agg(*[f(k).alias(f"{name}_{k}") for k in keys for name, f in (("min", F.min), ("max", F.max))]).first()
+    return [k for k in keys if ends[f"min_{k}"] is not None and not -2 ** 31 <= ends[f"min_{k}"] <= ends[f"max_{k}"] < 2 ** 31]
+
+
 def fit_recommender(ratings: DataFrame, seed: int, rank: int = 10, max_iter: int = 5,
                     reg: float = 0.01, user: str = "user_id", item: str = "movie_id",
-                    rating: str = "rating", blocks: int | None = None) -> ALSModel:
+                    rating: str = "rating", blocks: int | None = None) -> Recommender:
     """Fit ALS on the rows with a non-NULL rating.
 
-    Ids must fit in 32 bits (an ALS requirement). Factors are solved block by block across
-    the cluster; by default there are as many user and item blocks as the cluster's default
-    parallelism (at least 10), so block size does not grow with the data on a larger cluster.
-    `seed` fixes the initial factors. Long runs checkpoint every 10 iterations to the shared
-    checkpoint folder.
+    Ids may be any 64-bit integers. ALS takes 32-bit ones only, so a column with others is numbered
+    first. Factors are solved block by block across the cluster; by default there are as many user
+    and item blocks as the cluster's default parallelism (at least 10), so block size does not grow
+    with the data on a larger cluster. `seed` fixes the initial factors. Long runs checkpoint every
+    10 iterations to the shared checkpoint folder.
     """
     spark = ratings.sparkSession
     checkpoint_root(spark)
     n_blocks = blocks or max(10, spark.sparkContext.defaultParallelism)
+    rows = ratings.where(F.col(rating).isNotNull()).select(user, item, rating)
+    numbers = {key: numbered(spark, rows, key, f"{key}_number") for key in _wide_ids(rows, (user, item))}
+    for key, table in numbers.items():
+        rows = rows.join(table, key, "left")  # a null id stays, and ALS reports it
+    user, item = (f"{key}_number" if key in numbers else key for key in (user, item))
     als = ALS(userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=max_iter,
               regParam=reg, seed=seed, coldStartStrategy="drop", implicitPrefs=False,
               numUserBlocks=n_blocks, numItemBlocks=n_blocks, checkpointInterval=10)
-    return als.fit(ratings.where(F.col(rating).isNotNull()).select(user, item, rating))
+    return Recommender(als.fit(rows.select(user, item, rating)), numbers)
 
 
 def _flatten(recs: DataFrame, user: str, item: str) -> DataFrame:
@@ -40,25 +66,25 @@ def _flatten(recs: DataFrame, user: str, item: str) -> DataFrame:
                            F.col("_rec.rating").cast("double").alias("score"))
 
 
-def recommend_for(model: ALSModel, users: DataFrame, k: int = 10, user: str = "user_id",
+def recommend_for(model: Recommender, users: DataFrame, k: int = 10, user: str = "user_id",
                   item: str = "movie_id") -> DataFrame:
     """The k best items for each user in `users` as (user, rank, item, score) rows.
 
     Users the model never saw get no rows. Items the user already rated are not excluded.
     """
-    return _flatten(model.recommendForUserSubset(users.select(user), k), user, item)
+    return _flatten(model.model.recommendForUserSubset(users.select(user), k), user, item)
 
 
-def recommend_all(model: ALSModel, k: int = 10, user: str = "user_id",
+def recommend_all(model: Recommender, k: int = 10, user: str = "user_id",
                   item: str = "movie_id") -> DataFrame:
     """The k best items for every trained user as (user, rank, item, score) rows."""
-    return _flatten(model.recommendForAllUsers(k), user, item)
+    return _flatten(model.model.recommendForAllUsers(k), user, item)
 
 
-def predict_pairs(model: ALSModel, pairs: DataFrame, user: str = "user_id",
+def predict_pairs(model: Recommender, pairs: DataFrame, user: str = "user_id",
                   item: str = "movie_id") -> DataFrame:
     """Predicted rating for each (user, item) row of `pairs`."""
-    return model.transform(pairs.select(user, item)).select(
+    return model.model.transform(model.numbered(pairs.select(user, item))).select(
         user, item, F.col("prediction").cast("double").alias("prediction"))
 
 
@@ -110,7 +136,7 @@ def predict_ratings(train: DataFrame, asked: DataFrame, rank: int, reg: float, s
     """
     offsets = fit_offsets(train, user, item, rating)
     left = offsets.join(train, user, item).select("user_no", "item_no", (F.col(rating) - F.col("expected")).alias("left"))
-    model = fit_recommender(left, seed, rank=rank, reg=reg, user="user_no", item="item_no", rating="left")
+    model = fit_recommender(left, seed, rank=rank, reg=reg, user="user_no", item="item_no", rating="left").model
     users = model.userFactors.select(F.col("id").alias("user_no"), F.col("features").alias("of_user"))
     items = model.itemFactors.select(F.col("id").alias("item_no"), F.col("features").alias("of_item"))
     product = F.aggregate(F.zip_with("of_user", "of_item", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, x: s + x)

@@ -48,6 +48,21 @@ def test_planted_low_rank_matrix_is_recovered(spark):
     assert sum(err) / len(err) < 0.5
 
 
+def _wide_ratings(spark, folder):
+    # Made-up ratings with ids beyond 32 bits, in a table of their own.
+    rows = [(2 ** 40 * u, -(2 ** 50) + i, 1 + (u * i) % 5) for u in range(30) for i in range(12) if (u + i) % 3]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating int").write.parquet(str(folder / "ratings.parquet"))
+    return rows
+
+
+def test_predictions_for_ids_beyond_32_bits(spark, tmp_path):
+    rows = _wide_ratings(spark, tmp_path)
+    got = {(r.user_id, r.movie_id): r.prediction for r in plans.als_rating_predictions(spark, str(tmp_path)).collect()}
+    assert got.keys() == {r[:2] for r in rows}
+    mean = sum(r[2] for r in rows) / len(rows)
+    assert sum((got[r[:2]] - r[2]) ** 2 for r in rows) < sum((mean - r[2]) ** 2 for r in rows)
+
+
 def test_all_users(spark, small_dir):
     out = plans.als_top10_all_users(spark, small_dir)
     assert out.columns == ["user_id", "rank", "movie_id", "score"]
