@@ -58,12 +58,18 @@ def fit_recommender(ratings: DataFrame, seed: int, rank: int = 10, max_iter: int
     return Recommender(als.fit(rows.select(user, item, rating)), numbers)
 
 
-def _flatten(recs: DataFrame, user: str, item: str) -> DataFrame:
+def _flatten(model: Recommender, recs: DataFrame, user: str, item: str) -> DataFrame:
+    """(user, rank, item, score) rows of ALS's recommendation lists, with ids in place of the model's numbers."""
+    user_no, item_no = (f"{key}_number" if key in model.numbers else key for key in (user, item))
+    if user in model.numbers:
+        recs = recs.join(model.numbers[user], user_no)
     exploded = recs.select(F.col(user).cast("bigint").alias(user),
                            F.posexplode("recommendations").alias("_pos", "_rec"))
-    return exploded.select(user, (F.col("_pos") + 1).cast("int").alias("rank"),
-                           F.col(f"_rec.{item}").cast("bigint").alias(item),
+    flat = exploded.select(user, (F.col("_pos") + 1).cast("int").alias("rank"), F.col(f"_rec.{item_no}").alias(item_no),
                            F.col("_rec.rating").cast("double").alias("score"))
+    if item in model.numbers:
+        flat = flat.join(model.numbers[item], item_no)
+    return flat.select(user, "rank", F.col(item).cast("bigint").alias(item), "score")
 
 
 def recommend_for(model: Recommender, users: DataFrame, k: int = 10, user: str = "user_id",
@@ -72,13 +78,13 @@ def recommend_for(model: Recommender, users: DataFrame, k: int = 10, user: str =
 
     Users the model never saw get no rows. Items the user already rated are not excluded.
     """
-    return _flatten(model.model.recommendForUserSubset(users.select(user), k), user, item)
+    return _flatten(model, model.model.recommendForUserSubset(model.numbered(users.select(user)), k), user, item)
 
 
 def recommend_all(model: Recommender, k: int = 10, user: str = "user_id",
                   item: str = "movie_id") -> DataFrame:
     """The k best items for every trained user as (user, rank, item, score) rows."""
-    return _flatten(model.model.recommendForAllUsers(k), user, item)
+    return _flatten(model, model.model.recommendForAllUsers(k), user, item)
 
 
 def predict_pairs(model: Recommender, pairs: DataFrame, user: str = "user_id",

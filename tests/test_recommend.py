@@ -55,6 +55,15 @@ def _wide_ratings(spark, folder):
     return rows
 
 
+def test_best_movies_for_chosen_users_with_ids_beyond_32_bits(spark, tmp_path):
+    rows = _wide_ratings(spark, tmp_path)
+    spark.createDataFrame([(-(2 ** 50) + i, f"Made-up film {i}") for i in range(12)], "movie_id long, title string").write.parquet(
+        str(tmp_path / "movies.parquet"))
+    got = plans.als_top10_for_users(spark, str(tmp_path)).collect()
+    assert len(got) == 100 and {r.user_id for r in got} <= {r[0] for r in rows}
+    assert all(r.title == f"Made-up film {r.movie_id + 2 ** 50}" for r in got)
+
+
 def test_predictions_for_ids_beyond_32_bits(spark, tmp_path):
     rows = _wide_ratings(spark, tmp_path)
     got = {(r.user_id, r.movie_id): r.prediction for r in plans.als_rating_predictions(spark, str(tmp_path)).collect()}
