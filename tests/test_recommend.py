@@ -72,6 +72,15 @@ def test_predictions_for_ids_beyond_32_bits(spark, tmp_path):
     assert sum((got[r[:2]] - r[2]) ** 2 for r in rows) < sum((mean - r[2]) ** 2 for r in rows)
 
 
+def test_best_movies_for_ids_beyond_32_bits(spark, tmp_path):
+    rows = _wide_ratings(spark, tmp_path)
+    got = plans.als_top10_all_users(spark, str(tmp_path)).collect()
+    assert sorted((r.user_id, r.rank) for r in got) == [(u, k) for u in sorted({r[0] for r in rows}) for k in range(1, 11)]
+    assert {r.movie_id for r in got} <= {r[1] for r in rows} and len({(r.user_id, r.movie_id) for r in got}) == len(got)
+    predicted = {(r.user_id, r.movie_id): r.prediction for r in plans.als_rating_predictions(spark, str(tmp_path)).collect()}
+    assert all(abs(predicted.get((r.user_id, r.movie_id), r.score) - r.score) < 1e-2 for r in got)
+
+
 def test_all_users(spark, small_dir):
     out = plans.als_top10_all_users(spark, small_dir)
     assert out.columns == ["user_id", "rank", "movie_id", "score"]
