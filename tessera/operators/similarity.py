@@ -3,6 +3,8 @@ items, and the cosine of the two items' ratings over those co-raters only."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tessera.operators.relational import top_k, top_k_per_group
 
 # Rating rows of one user that are paired with each other in one piece of work.
 BLOCK_ROWS = 5_000
+# Item pairs that one task sums up, about 1 GB of them.
+TASK_PAIRS = 10_000_000
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -31,14 +35,17 @@ def in_blocks(rows: DataFrame, user: str, block_rows: int) -> DataFrame:
                     F.greatest("_block", "_other").alias("_high")))
 
 
-def user_self_join(rows: DataFrame, user: str, block_rows: int, cond: Column) -> DataFrame:
+def user_self_join(rows: DataFrame, user: str, block_rows: int, cond: Column, tasks: int | None = None) -> DataFrame:
     """Self-join `rows` on `user` under the extra condition `cond`, written on the prefixed
     columns a_* and b_*; output columns are the two rows' columns prefixed a_ and b_.
 
     A user with n rows yields up to n²/2 pairs. Rows are joined block by block, so both sides of
     a very active user are spread over tasks and no group has more than the pairs of two blocks.
+    `tasks` sets the number of tasks; by default it follows the size of `rows`, not that of the pairs.
     """
     blocks = in_blocks(rows, user, block_rows)
+    if tasks:
+        blocks = blocks.repartition(tasks, user, "_low", "_high")
     a, b = _prefixed(blocks, "a_"), _prefixed(blocks, "b_")
     same = (F.col("a__low") == F.col("b__low")) & (F.col("a__high") == F.col("b__high"))
     # Two blocks' group joins across them; pairs inside a block come from its own group.
@@ -86,16 +93,25 @@ def _cosine_from_sums(pairs: DataFrame, keys: list[Column | str]) -> DataFrame:
     return sums.withColumn("score", guarded_cosine(F.col("xy"), F.col("xx"), F.col("yy")))
 
 
+def tasks_for_pairs(ratings: DataFrame, user: str, task_pairs: int = TASK_PAIRS) -> int:
+    """How many tasks leave each about `task_pairs` pairs of one user's rows, at least one per core."""
+    counts = ratings.groupBy(user).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = counts.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0.0
+    return max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / task_pairs))
+
+
 def item_cosine(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
-                rating: str = "rating", block_rows: int = BLOCK_ROWS) -> DataFrame:
+                rating: str = "rating", block_rows: int = BLOCK_ROWS, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Cosine similarity of every co-rated item pair over their common raters.
 
     One row per (movie1, movie2) with movie1 < movie2 and at least one pair of non-NULL
     ratings: score = Σxy / (√Σx² × √Σy²) (0 when the divisor is 0) and n_pairs, the number of
-    rating-row pairs. All sums run over co-raters only.
+    rating-row pairs. All sums run over co-raters only. Few ratings make many pairs, so the
+    number of tasks follows the pairs, and with it the memory that a task needs for its sums.
     """
     stats = _per_user_item(ratings, user, item, rating)
-    pairs = user_self_join(stats, user, block_rows, F.col(f"a_{item}") < F.col(f"b_{item}"))
+    tasks = tasks_for_pairs(ratings, user, task_pairs)
+    pairs = user_self_join(stats, user, block_rows, F.col(f"a_{item}") < F.col(f"b_{item}"), tasks)
     out = _cosine_from_sums(pairs, [F.col(f"a_{item}").alias("movie1"),
                                     F.col(f"b_{item}").alias("movie2")])
     return out.select("movie1", "movie2", "score", "n_pairs")

@@ -66,3 +66,13 @@ def test_no_group_of_an_active_user_exceeds_two_blocks(spark):
     largest = blocks.groupBy("_low", "_high").count().agg({"count": "max"}).first()[0]
     assert largest < 2 * 150  # two hash blocks of about 100
     assert similarity.co_rating_pairs(rows, block_rows=100).count() == 1000 * 999 // 2
+
+
+def test_pairs_of_few_ratings_are_spread_over_more_tasks(spark):
+    rows = spark.createDataFrame([(u, i, 1 + (u * i) % 5) for u in range(40) for i in range(30)], "user_id int, movie_id int, rating int")
+    tasks = similarity.tasks_for_pairs(rows, "user_id", task_pairs=100)
+    assert tasks == 40 * 30 * 29 // 2 // 100
+    many = similarity.item_cosine(rows, task_pairs=100)
+    plan = many._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Repartition" in line and line.endswith(f", {tasks}") for line in plan.splitlines())
+    assert {r[:2] + (round(r[2], 9), r[3]) for r in many.collect()} == {r[:2] + (round(r[2], 9), r[3]) for r in similarity.item_cosine(rows).collect()}
