@@ -133,31 +133,48 @@ def fit_offsets(ratings: DataFrame, user: str, item: str, rating: str, weight: f
     return Offsets(mean, users, items)
 
 
-def predict_ratings(train: DataFrame, asked: DataFrame, rank: int, reg: float, seed: int, user: str = "user_id",
-                    item: str = "movie_id", rating: str = "rating") -> DataFrame:
-    """`asked` with `prediction`, from factors fitted to what offsets leave unexplained of the ratings in `train`.
+def unexplained(train: DataFrame, asked: DataFrame, user: str, item: str, rating: str) -> tuple[DataFrame, DataFrame]:
+    """What offsets leave unexplained of the ratings in `train`, as (user_no, item_no, left), and `asked` with `expected`.
 
-    Users and items are numbered in the int columns `user_no` and `item_no` of both tables. Of users or items without a
-    training row only the offsets count, so every prediction is finite.
+    Both are written once, in one pass, as fitting reads its input several times and several models may use them.
     """
-    offsets = fit_offsets(train, user, item, rating)
-    left = offsets.join(train, user, item).select("user_no", "item_no", (F.col(rating) - F.col("expected")).alias("left"))
+    spark, path = train.sparkSession, scratch_path(train.sparkSession, "unexplained")
+    rows = train.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
+    known = fit_offsets(train, user, item, rating).join(rows, user, item)
+    known.write.parquet(path)
+    both = spark.read.schema(known.schema).parquet(path)
+    return (both.where("NOT asked").select("user_no", "item_no", (F.col(rating) - F.col("expected")).alias("left")),
+            both.where("asked").drop("asked"))
+
+
+def add_factors(left: DataFrame, asked: DataFrame, rank: int, reg: float, seed: int) -> DataFrame:
+    """`asked` with `prediction`: what is expected, and the product of factors fitted to what is `left` beside that."""
     model = fit_recommender(left, seed, rank=rank, reg=reg, user="user_no", item="item_no", rating="left").model
     users = model.userFactors.select(F.col("id").alias("user_no"), F.col("features").alias("of_user"))
     items = model.itemFactors.select(F.col("id").alias("item_no"), F.col("features").alias("of_item"))
     product = F.aggregate(F.zip_with("of_user", "of_item", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, x: s + x)
-    return (offsets.join(asked, user, item).join(users, "user_no", "left").join(items, "item_no", "left")
+    return (asked.join(users, "user_no", "left").join(items, "item_no", "left")
             .withColumn("prediction", F.col("expected") + F.coalesce(product, F.lit(0.0))).drop("expected", "of_user", "of_item"))
 
 
+def predict_ratings(train: DataFrame, asked: DataFrame, rank: int, reg: float, seed: int, user: str = "user_id",
+                    item: str = "movie_id", rating: str = "rating") -> DataFrame:
+    """`asked` with `prediction`, from factors fitted to what offsets leave unexplained of the ratings in `train`.
+
+    Users and items are numbered in the int columns `user_no` and `item_no` of both tables. Of users or items without a
+    training row only the offsets count, so every prediction is finite.
+    """
+    return add_factors(*unexplained(train, asked, user, item, rating), rank, reg, seed)
+
+
 def choose_settings(train: DataFrame, settings: Sequence[tuple[int, float]], seed: int, key: Sequence[str] = ("user_id", "movie_id"),
                     rating: str = "rating", share: int = 10) -> list[dict]:
     """Each (rank, regularisation) with its root mean square `error` on a tenth of the rows (1 / `share`) that it was not
     fitted to, best first. The rows set aside depend on a hash of their key alone."""
     part = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(share))
-    fitted, unseen = train.where(part != 0), train.where(part == 0)
+    left, unseen = unexplained(train.where(part != 0), train.where(part == 0), *key, rating)
     found = []
     for rank, reg in settings:
-        errors = predict_ratings(fitted, unseen, rank, reg, seed, *key, rating).agg(F.avg((F.col("prediction") - F.col(rating)) ** 2))
+        errors = add_factors(left, unseen, rank, reg, seed).agg(F.avg((F.col("prediction") - F.col(rating)) ** 2))
         found.append({"rank": rank, "regularisation": reg, "error": (errors.first()[0] or 0.0) ** 0.5})
     return sorted(found, key=lambda s: s["error"])
