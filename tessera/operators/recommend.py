@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root, scratch_path
+from tessera.session import checkpoint_root, remove_scratch, scratch_path
 
 
 @dataclass
@@ -58,14 +60,83 @@ def fit_recommender(ratings: DataFrame, seed: int, rank: int = 10, max_iter: int
     return Recommender(als.fit(rows.select(user, item, rating)), numbers)
 
 
-def _flatten(model: Recommender, recs: DataFrame, user: str, item: str) -> DataFrame:
-    """(user, rank, item, score) rows of ALS's recommendation lists, with ids in place of the model's numbers."""
+def _merge_best(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray, chunk: int = 512) -> None:
+    """Put those of `items` into each user's best `scores` and `ids` that belong there.
+
+    Items come longest first. A product is at most that of both lengths, so a user is done where that no longer reaches the
+    least of the best.
+    """
+    lengths, reach = np.linalg.norm(items, axis=1), np.linalg.norm(users, axis=1) * 1.00001  # for rounding
+    for at in range(0, len(items), chunk):
+        open_ = np.flatnonzero(reach * lengths[at] >= scores[:, -1])
+        if not len(open_):
+            return
+        found = users[open_] @ items[at:at + chunk].T
+        better = (found > scores[open_, -1:]).any(axis=1)
+        rows = open_[better]
+        every = np.hstack((scores[rows], found[better]))
+        best = np.argpartition(-every, scores.shape[1] - 1, axis=1)[:, :scores.shape[1]]
+        known = np.hstack((ids[rows], np.broadcast_to(item_ids[at:at + chunk], found[better].shape)))
+        every, known = np.take_along_axis(every, best, 1), np.take_along_axis(known, best, 1)
+        order = np.lexsort((known, -every), axis=1)
+        scores[rows], ids[rows] = np.take_along_axis(every, order, 1), np.take_along_axis(known, order, 1)
+
+
+def best_items(users: DataFrame, items: DataFrame, k: int, block: int = 50_000) -> DataFrame:
+    """(id, recommendations): for each user the `k` items with the largest products of factors, as (id, rating), best first.
+
+    Both tables have an `id` and its `features`. Items are taken longest first, `block` at a time, until no user can gain
+    from the next: few items are long enough to be among anyone's best, so most pairs need no product. A user's best items
+    stay in the user's row, so nothing is shuffled.
+    """
+    spark = users.sparkSession
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
+    left = items.select("id", "features", length.alias("length"))
+    best = users.select("id", "features", F.lit(None).cast("array<struct<id: int, rating: float>>").alias("recommendations"))
+    path, seen = None, 0
+    while taken := left.orderBy(F.desc("length"), "id").limit(block).collect():
+        vectors, numbers = np.array([r.features for r in taken], np.float32), np.array([r.id for r in taken], np.int32)
+        width, had = min(k, seen + len(taken)), min(k, seen)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                    n = part.num_rows
+                    own = part.column("features").flatten().to_numpy().reshape(n, -1)
+                    scores, ids = np.full((n, width), -np.inf, np.float32), np.zeros((n, width), np.int32)
+                    if had:
+                        known = part.column("recommendations").flatten()
+                        ids[:, :had] = known.field("id").to_numpy().reshape(n, had)
+                        scores[:, :had] = known.field("rating").to_numpy().reshape(n, had)
+                    _merge_best(own, vectors, numbers, scores, ids)
+                    pairs = pa.StructArray.from_arrays([pa.array(ids.ravel()), pa.array(scores.ravel())], names=["id", "rating"])
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), pairs)
+                    yield pa.RecordBatch.from_arrays([part.column("id"), part.column("features"), lists], names=["id", "features", "recommendations"])
+
+        before, path = path, scratch_path(spark, "best-items")
+        best.mapInArrow(run, best.schema).write.parquet(path)
+        best = spark.read.schema(best.schema).parquet(path)
+        if before:
+            remove_scratch(spark, before)
+        seen += len(taken)
+        last = taken[-1]
+        left = left.where((F.col("length") < last.length) | ((F.col("length") == last.length) & (F.col("id") > last.id)))
+        if width == k:
+            least = F.element_at("recommendations", -1)["rating"] / (length * 1.00001)  # an item must be this long to enter
+            needed = best.agg(F.min(F.when(length > 0, least))).first()[0]
+            left = left.where(F.col("length") >= needed) if needed is not None else left.where("false")
+    return best.select("id", "recommendations")
+
+
+def _recommended(model: Recommender, users: DataFrame, k: int, user: str, item: str) -> DataFrame:
+    """(user, rank, item, score) rows of the best items for `users`, rows of the model's user factors."""
     user_no, item_no = (f"{key}_number" if key in model.numbers else key for key in (user, item))
+    recs = best_items(users, model.model.itemFactors, k).withColumnRenamed("id", user_no)
     if user in model.numbers:
         recs = recs.join(model.numbers[user], user_no)
     exploded = recs.select(F.col(user).cast("bigint").alias(user),
                            F.posexplode("recommendations").alias("_pos", "_rec"))
-    flat = exploded.select(user, (F.col("_pos") + 1).cast("int").alias("rank"), F.col(f"_rec.{item_no}").alias(item_no),
+    flat = exploded.select(user, (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_rec.id").alias(item_no),
                            F.col("_rec.rating").cast("double").alias("score"))
     if item in model.numbers:
         flat = flat.join(model.numbers[item], item_no)
@@ -78,13 +149,14 @@ def recommend_for(model: Recommender, users: DataFrame, k: int = 10, user: str =
 
     Users the model never saw get no rows. Items the user already rated are not excluded.
     """
-    return _flatten(model, model.model.recommendForUserSubset(model.numbered(users.select(user)), k), user, item)
+    chosen = model.numbered(users.select(user)).select(F.col(f"{user}_number" if user in model.numbers else user).alias("id"))
+    return _recommended(model, model.model.userFactors.join(chosen, "id", "left_semi"), k, user, item)
 
 
 def recommend_all(model: Recommender, k: int = 10, user: str = "user_id",
                   item: str = "movie_id") -> DataFrame:
     """The k best items for every trained user as (user, rank, item, score) rows."""
-    return _flatten(model, model.model.recommendForAllUsers(k), user, item)
+    return _recommended(model, model.model.userFactors, k, user, item)
 
 
 def predict_pairs(model: Recommender, pairs: DataFrame, user: str = "user_id",

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend
@@ -123,3 +124,23 @@ def test_settings_are_chosen_without_the_latest_ratings(spark, tmp_path):
 def test_numbers_have_no_gaps(spark):
     ids = spark.createDataFrame([(2 ** 40 * (i % 50),) for i in range(200)] + [(None,)], "id long").repartition(7)
     assert sorted(r.n for r in recommend.numbered(spark, ids, "id", "n").collect()) == list(range(50))
+
+
+def test_best_items_are_those_of_all_products(spark):
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(300, 4)).astype("f4"), rng.normal(size=(250, 4)).astype("f4")
+    users[0] = 0  # every product is 0
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(t)], "id int, features array<float>") for t in (users, items)]
+    exact = -np.sort(-(users @ items.T), axis=1)
+    for k, block in ((10, 1000), (10, 7), (300, 100)):
+        got = {r.id: r.recommendations for r in recommend.best_items(*tables, k, block=block).collect()}
+        assert sorted(got) == list(range(300))
+        for u, best in got.items():
+            assert len({b.id for b in best}) == len(best) == min(k, 250)
+            assert np.allclose([b.rating for b in best], exact[u, :k], atol=1e-5)
+            assert np.allclose([users[u] @ items[b.id] for b in best], [b.rating for b in best], atol=1e-5)
+
+
+def test_best_movies_need_no_join_of_all_users_with_all_movies(spark, small_dir):
+    plan = plans.als_top10_all_users(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
