@@ -7,6 +7,7 @@ listed, never mirrored.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,7 +189,7 @@ def vertices(adj: DataFrame, id_col: str = "hero_id", neighbors_col: str = "neig
 
 
 def influence(spark: SparkSession, edges: DataFrame, ids: DataFrame, follow: float = 0.85, steps: int = 4,
-              settled: float = 0.004) -> DataFrame:
+              settled: float = 0.004, listed: int = 10_000, task_links: int = 1_000_000) -> DataFrame:
     """(id, score): how likely a walk along the edges is to be at each vertex; all scores sum to 1.
 
     The walk follows a random edge with probability `follow`, and goes on at a random vertex otherwise, or where no edge
@@ -196,14 +197,20 @@ def influence(spark: SparkSession, edges: DataFrame, ids: DataFrame, follow: flo
 
     As all walks go on evenly from an end, scores are in proportion to weights w = 1 + `follow` * (weight passed along the
     edges), which need no account of ends. A round takes `steps` such steps, until one changes no weight by more than the
-    share `settled` of it. Between rounds weights are scaled so that their sum fits the equation. Edges are written once and
-    stay dealt by source; a step shuffles weights and partial sums only.
+    share `settled` of it. Between rounds weights are scaled so that their sum fits the equation. Edges are written once, as
+    lists of at most about `listed` targets, so that a step joins and sorts a few rows per vertex instead of all edges.
+    Lists and weights are dealt alike to as many tasks as leave each about `task_links` edges, so a step shuffles once.
     """
     work = scratch_path(spark, "influence")
     counts = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    out = counts.groupBy("src").agg(F.sum("n").alias("out"))
-    counts.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share")).write.parquet(f"{work}/shares")
-    shares = spark.read.parquet(f"{work}/shares").repartition("src").persist()
+    out = counts.groupBy("src").agg(F.sum("n").alias("out"), F.ceil(F.count(F.lit(1)) / listed).alias("lists"))
+    (counts.join(out, "src").groupBy("src", F.pmod(F.xxhash64("dst"), "lists").alias("list"))
+     .agg(F.collect_list(F.struct("dst", (F.col("n") / F.col("out")).alias("share"))).alias("targets"))
+     .select("src", "targets").write.parquet(f"{work}/shares"))
+    shares = spark.read.parquet(f"{work}/shares")
+    links = shares.agg(F.sum(F.size("targets").cast("long"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(links / task_links))
+    shares = shares.repartition(tasks, "src").persist()
     passes = out.select(F.col("src").alias("id"), F.lit(follow).alias("passes"))
     ids.join(passes, "id", "left").select("id", F.coalesce("passes", F.lit(0.0)).alias("passes"), F.lit(1.0).alias("weight")) \
         .write.parquet(f"{work}/round=0")
@@ -214,12 +221,13 @@ def influence(spark: SparkSession, edges: DataFrame, ids: DataFrame, follow: flo
             count, total, passed = weights.agg(F.count(F.lit(1)), F.sum("weight"), F.sum(F.col("weight") * F.col("passes"))).first()
             if not count:
                 break
-            before = weights.withColumn("weight", F.col("weight") * (count / (total - passed)))
+            before = weights.repartition(tasks, "id").withColumn("weight", F.col("weight") * (count / (total - passed)))
             every, after = weights.select("id", F.lit(1.0).alias("gain")), before
             for _ in range(steps):
                 given = shares.join(after, shares["src"] == after["id"]).select(
-                    F.col("dst").alias("id"), (follow * F.col("weight") * F.col("share")).alias("gain"))
-                after = given.union(every).groupBy("id").agg(F.sum("gain").alias("weight"))
+                    "weight", F.explode("targets").alias("to")).select(
+                    F.col("to.dst").alias("id"), (follow * F.col("weight") * F.col("to.share")).alias("gain"))
+                after = given.union(every).repartition(tasks, "id").groupBy("id").agg(F.sum("gain").alias("weight"))
             both = after.select("id", "weight", none.alias("old"), none.alias("passes")).union(
                 before.select("id", none, "weight", "passes"))
             turn += 1

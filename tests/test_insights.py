@@ -124,3 +124,12 @@ def test_last_good_line_of_an_earlier_block(spark):
         "line_id", "host", "timestamp_seconds(s) AS ts", "concat('/', line_id) AS endpoint", "status")
     got = {r.line_id: r.good_line_id for r in logs.with_last_good(parsed).collect()}
     assert got == {3: 1, 4: 1, 5: 1, 7: None}
+
+
+def test_influence_with_long_lists_cut_and_spread_over_tasks(spark):
+    rng = np.random.default_rng(2)
+    edges = [(0, i) for i in range(1, 40)] + [(0, 1)] + [(int(a), int(b)) for a, b in rng.integers(0, 40, (60, 2))]
+    table = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.id: r.score for r in graph.influence(spark, table, spark.range(40), listed=5, task_links=10).collect()}
+    exact = exact_influence(edges, range(40))
+    assert max(abs(got[v] / e - 1) for v, e in enumerate(exact)) < 0.005 and len(got) == 40
