@@ -13,8 +13,8 @@ from tessera.operators.relational import top_k, top_k_per_group
 
 # Rating rows of one user that are paired with each other in one piece of work.
 BLOCK_ROWS = 5_000
-# Item pairs that one task sums up, about 1 GB of them.
-TASK_PAIRS = 10_000_000
+# Item pairs that one task sums up, about 100 MB of them.
+TASK_PAIRS = 1_000_000
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:

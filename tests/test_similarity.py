@@ -76,3 +76,8 @@ def test_pairs_of_few_ratings_are_spread_over_more_tasks(spark):
     plan = many._jdf.queryExecution().optimizedPlan().toString()
     assert any("Repartition" in line and line.endswith(f", {tasks}") for line in plan.splitlines())
     assert {r[:2] + (round(r[2], 9), r[3]) for r in many.collect()} == {r[:2] + (round(r[2], 9), r[3]) for r in similarity.item_cosine(rows).collect()}
+
+
+def test_no_task_sums_up_many_millions_of_pairs(spark):
+    rows = spark.range(10_000).selectExpr("1 AS user_id", "id AS movie_id")
+    assert 10_000 * 9_999 / 2 / similarity.tasks_for_pairs(rows, "user_id") < 2_000_000
