@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-import itertools
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,16 @@ def registers(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     return np.where(filled, packed, 0).astype(np.uint16).reshape(-1, size)
 
 
+def coarse(regs: np.ndarray) -> np.ndarray:
+    """Four bits of each register, packed in pairs: 0 if it is empty.
+
+    Registers that are equal stay equal, so no estimate falls.
+    """
+    bits = np.where(regs > 0, regs % 15 + 1, 0).astype(np.uint8)
+    bits = np.pad(bits, ((0, 0), (0, bits.shape[1] % 2)))
+    return bits[:, ::2] | bits[:, 1::2] << 4
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Jaccard estimates of sketch `a` with each row of `b`.
 
@@ -81,8 +91,8 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def sketch(docs: DataFrame, k: int, bands: int) -> DataFrame:
     """(doc_id, n_shingles, content, sketch, keys) of each text.
 
-    `content` identifies the set of shingles; `keys` has one hash per band of registers, which
-    equal bands share. Bands without any value have none.
+    `content` identifies the set of shingles; `sketch` has its coarse registers; `keys` has one hash
+    per band of registers, which equal bands share. Bands without any value have none.
     """
     size = bands * ROWS
 
@@ -91,6 +101,7 @@ def sketch(docs: DataFrame, k: int, bands: int) -> DataFrame:
         for a, b in chunks(texts):
             hashes, bounds = shingles([t or "" for t in texts[a:b]], k)
             regs = registers(hashes, bounds, size)
+            packed = coarse(regs)
             banded = regs.reshape(len(regs), bands, ROWS).astype(np.uint64)
             key = np.zeros(banded.shape[:2], np.uint64) + np.arange(bands, dtype=np.uint64)
             for i in range(ROWS):
@@ -101,7 +112,7 @@ def sketch(docs: DataFrame, k: int, bands: int) -> DataFrame:
                 own = slice(bounds[i], bounds[i + 1])
                 out["n_shingles"].append(bounds[i + 1] - bounds[i])
                 out["content"].append(hashes[own].sum(dtype=np.uint64).tobytes() + second[own].sum(dtype=np.uint64).tobytes())
-                out["sketch"].append(regs[i].tobytes())
+                out["sketch"].append(packed[i].tobytes())
                 out["keys"].append(key[i][some[i]].view(np.int64))
         return out
 
@@ -109,9 +120,9 @@ def sketch(docs: DataFrame, k: int, bands: int) -> DataFrame:
                                                "keys": "array<long>"})
 
 
-def _grouped(members: DataFrame, content: DataFrame) -> DataFrame:
-    """Members with their content, gathered by (pivot, low, high): one row per two blocks of a group."""
-    return (members.join(content, "doc_id").groupBy("pivot", "low", "high")
+def _grouped(members: DataFrame) -> DataFrame:
+    """Members and their content, gathered by (pivot, low, high): one row per two blocks of a group."""
+    return (members.groupBy("pivot", "low", "high")
             .agg(F.collect_list("doc_id").alias("ids"), F.collect_list("block").alias("blocks"),
                  F.collect_list("content").alias("contents")))
 
@@ -124,29 +135,39 @@ def _partners(regs: np.ndarray, ids: np.ndarray, blocks: np.ndarray, i: int, acr
     return later[estimated_similarity(regs[i], regs[later]) >= least] if len(later) else later
 
 
-def _alike(groups: DataFrame, id_type: str, size: int, least: float) -> DataFrame:
-    """Members whose sketch resembles that of another member of their two blocks."""
+def _alike(groups: DataFrame, id_type: str, least: float) -> DataFrame:
+    """Members whose sketch resembles that of another member of their two blocks.
+
+    Those that such likeness leads to each other get the first of them as their pivot: the group's own pivot if it is
+    among them, else the smallest. So texts that meet in several groups are the same rows each time.
+    """
     def run(batches):
         for batch in batches:
             rows = []
             for g in batch.to_pylist():
-                regs = np.frombuffer(b"".join(g["contents"]), np.uint16).reshape(-1, size)
-                ids, blocks, near = np.array(g["ids"]), np.array(g["blocks"]), set()
+                order = sorted(range(len(g["ids"])), key=lambda i: (g["ids"][i] != g["pivot"], g["ids"][i]))
+                members, blocks = [g["ids"][i] for i in order], np.array(g["blocks"])[order]
+                packed = np.frombuffer(b"".join(g["contents"]), np.uint8).reshape(len(order), -1)[order]
+                regs, ids = np.hstack((packed & 15, packed >> 4)), np.array(members)
+                first, near = np.arange(len(regs)), np.zeros(len(regs), bool)
                 for i in range(len(regs)):
                     found = _partners(regs, ids, blocks, i, g["low"] != g["high"], least)
                     if len(found):
-                        near.update([i, *found.tolist()])
-                rows += [(g["pivot"], g["low"], g["high"], g["blocks"][i], g["ids"][i]) for i in sorted(near)]
+                        near[i] = near[found] = True
+                        met = np.unique(first[[i, *found]])
+                        if len(met) > 1:
+                            first[np.isin(first, met)] = met[0]
+                rows += [(members[first[i]], g["low"], g["high"], int(blocks[i]), members[i]) for i in np.flatnonzero(near)]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=t) for c, t in zip(columns, (batch.schema.field("pivot").type, pa.int64(), pa.int64(),
                                                                pa.int64(), batch.schema.field("pivot").type))],
                 names=["pivot", "low", "high", "block", "doc_id"])
 
-    return groups.mapInArrow(run, f"pivot {id_type}, low long, high long, block long, doc_id {id_type}")
+    return groups.mapInArrow(run, f"pivot {id_type}, low long, high long, block long, doc_id {id_type}").distinct()
 
 
-def _links(groups: DataFrame, id_type: str, size: int, least: float, percent: int) -> DataFrame:
+def _links(groups: DataFrame, id_type: str, k: int, size: int, least: float, percent: int) -> DataFrame:
     """(pivot, a, b): each member `b` of two blocks with one document `a` that links on full sets lead to.
 
     `a` is the pivot wherever links lead to it.
@@ -154,12 +175,9 @@ def _links(groups: DataFrame, id_type: str, size: int, least: float, percent: in
     def run(batches):
         for batch in batches:
             rows = []
-            for i in range(batch.num_rows):  # one group at a time, its shingles as arrays
-                contents = batch.column("contents")[i].values
-                ends = contents.offsets.to_numpy()
-                hashes = contents.values.to_numpy().view(np.uint64)
-                sets = [hashes[a:b] for a, b in itertools.pairwise(ends)]
-                g = batch.slice(i, 1).select(["pivot", "low", "high", "ids", "blocks"]).to_pylist()[0]
+            for i in range(batch.num_rows):  # one group's texts at a time
+                g = batch.slice(i, 1).to_pylist()[0]
+                sets = [shingles([zlib.decompress(text).decode()], k)[0] for text in g["contents"]]
                 regs = registers(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), size)
                 ids, blocks = np.array(g["ids"]), np.array(g["blocks"])
                 root = list(range(len(sets)))
@@ -251,25 +269,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, k: int = 5, percent: i
     sketches = saved(spark, sketch(docs, k, bands), "sketches")
     id_type = sketches.schema["doc_id"].dataType.simpleString()
     classes = saved(spark, sketches.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("rep")), "classes")
-    single = sketches.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
 
-    banded = single.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    banded = sketches.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     pivots = banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
     groups = saved(spark, banded.join(pivots.where("pivot < last"), "key")
-                   .select("pivot", "doc_id", "n_shingles").distinct(), "band-groups")
+                   .select("pivot", "doc_id", "n_shingles").distinct()
+                   .join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi"), "band-groups")
     blocks = groups.groupBy("pivot").agg(_blocks(block_shingles).alias("blocks"))
-    members = groups.join(blocks, "pivot").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    members = saved(spark, groups.join(blocks, "pivot").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)")), "members")
 
-    def full(texts: list) -> dict:
-        return {"content": [shingles([t or ""], k)[0].view(np.int64) for t in texts]}
+    def pack(texts: list) -> dict:
+        return {"content": [zlib.compress((t or "").encode()) for t in texts]}
 
-    def linked(compared: DataFrame) -> DataFrame:
-        content = single.select("doc_id", F.col("sketch").alias("content"))
-        near = saved(spark, _alike(_grouped(compared, content), id_type, size, least), "alike")
+    def linked(rows: DataFrame) -> DataFrame:
+        compared = saved(spark, rows, "compared")  # its size tells Spark how to join it
+        sketched = compared.join(sketches.select("doc_id", F.col("sketch").alias("content")), "doc_id")
+        near = saved(spark, _alike(_grouped(sketched), id_type, least), "alike")
         texts = docs.select("doc_id", "text").join(near.select("doc_id").distinct(), "doc_id", "left_semi")
-        sets = map_texts(texts, ["doc_id"], full, {"content": "array<long>"})
-        links = saved(spark, _links(_grouped(near, sets), id_type, size, least, percent), "pairs")
-        discard(spark, near)
+        # Packed between the two joins: else Spark may merge their shuffles into one of all texts.
+        packed = map_texts(texts, ["doc_id"], pack, {"content": "binary"})
+        links = saved(spark, _links(_grouped(near.join(packed, "doc_id")), id_type, k, size, least, percent), "pairs")
+        discard(spark, compared, near)
         return links
 
     links = linked(_beside_pivot(members))
@@ -279,7 +299,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, k: int = 5, percent: i
     parts = [links] if rest.isEmpty() else [links, linked(_beside_rest(large, rest, block_shingles))]
     found = components(spark, functools.reduce(DataFrame.union, parts).select("a", "b"))
     contents = saved(spark, sketches.select("doc_id", "n_shingles", "content"), "contents")
-    discard(spark, sketches, groups, rest, *parts)
+    discard(spark, sketches, groups, members, rest, *parts)
     named = classes.join(found, F.col("rep") == F.col("id"), "left").select(
         "content", F.coalesce("component", "rep").alias("component"))
     component = F.coalesce("component", "doc_id")
