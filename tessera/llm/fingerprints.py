@@ -49,8 +49,9 @@ def fingerprints(docs: DataFrame, keep: list[str], samples: int = 64, dealt_by:
     words are like each other, but like no other text. Repeated rows are returned each time.
 
     Texts are shuffled once, by a hash of themselves and `keep`; all sums then stay where the text is. No group is larger
-    than one text. `dealt_by` may name a column of `keep` by whose hash Spark has dealt the rows to partitions already, as
-    a window or join does; then nothing is shuffled. All sums are grouped by `keep`, so it should be short.
+    than one text. A task holds the words of one text at a time, beside the samples of all its texts. `dealt_by` may name a
+    column of `keep` by whose hash Spark has dealt the rows to partitions already, as a window or join does; then nothing is
+    shuffled. All sums are grouped by `keep`, so it should be short.
     """
     gamma = gamma_values()
     values, logs = F.lit(gamma), F.lit(np.log(gamma))
@@ -63,10 +64,14 @@ def fingerprints(docs: DataFrame, keep: list[str], samples: int = 64, dealt_by:
         rows = rows.withColumn("deal", F.xxhash64(*rows.columns)).repartition("deal")
     # Numbers need to differ within a task only, as no row leaves it from here on.
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    words = rows.select(*own, F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
-    count = F.ln(F.count(F.lit(1)).cast("double"))
-    terms = words.groupBy(*own, F.xxhash64("word").alias("term")).agg(count.alias("log_weight")).withColumn(
-        "log_weight", F.when(F.col("term") == F.xxhash64(F.lit("")), NO_WORD).otherwise(F.col("log_weight")))
+    # Words are counted inside their row: in sorted order, the ends of the runs of equal words give how often each occurs.
+    words = rows.select(*own, F.sort_array(F.transform(F.split(F.lower("text"), SPACE), lambda w: F.xxhash64(w))).alias("words"))
+    ends = words.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("words")),
+                                             lambda i: ~F.get("words", i - 1).eqNullSafe(F.get("words", i))))
+    counts = F.transform("ends", lambda end, i: F.struct(F.col("words")[end - 1].alias("term"),
+                                                         (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).alias("n")))
+    terms = ends.select(*own, F.inline(counts)).withColumn("log_weight", F.when(
+        F.col("term") == F.xxhash64(F.lit("")), NO_WORD).otherwise(F.ln(F.col("n").cast("double"))))
     pairs = terms.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(samples - 2), F.lit(2))))
     bids = [_sample(F.xxhash64("term", F.col("pair") + i), F.col("log_weight"), values, logs) for i in (0, 1)]
     picked = pairs.groupBy(*own, "pair").agg(F.min(bids[0]).alias("a"), F.min(bids[1]).alias("b"))

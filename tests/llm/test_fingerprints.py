@@ -37,3 +37,12 @@ def test_odd_texts(spark):
     repeated = spark.createDataFrame([(1, "a b")] * 3, "doc_id long, text string")
     assert fingerprints.fingerprints(repeated, ["doc_id"]).groupBy("fingerprint").count().first()["count"] == 3
     assert fingerprints.fingerprints(docs.where("false"), ["doc_id"]).count() == 0
+
+
+def test_words_are_counted_inside_their_row(spark):
+    docs = spark.createDataFrame([(0, None), (1, " b  a b\tc B "), (2, "a " * 300 + "é b")], "id long, text string")
+    made = fingerprints.fingerprints(docs, ["id"], samples=8)
+    assert {r.id: r.fingerprint for r in made.collect()} == {
+        0: "5e2ea84f0b1246f3090d70f179a0f078", 1: "ec4f070a3caa963e691c8f32101c560d", 2: "83b1d248baaae128dc515a4b13476a39"}
+    # A count grouped by word would hold the words of all texts of a task at once.
+    assert "count(1)" not in made._jdf.queryExecution().executedPlan().toString()
