@@ -35,14 +35,19 @@ def in_blocks(rows: DataFrame, user: str, block_rows: int) -> DataFrame:
                     F.greatest("_block", "_other").alias("_high")))
 
 
-def user_self_join(rows: DataFrame, user: str, block_rows: int, cond: Column, tasks: int | None = None) -> DataFrame:
+def user_self_join(rows: DataFrame, user: str, block_rows: int, cond: Column, tasks: int | None = None,
+                   most_rows: int | None = None) -> DataFrame:
     """Self-join `rows` on `user` under the extra condition `cond`, written on the prefixed
     columns a_* and b_*; output columns are the two rows' columns prefixed a_ and b_.
 
     A user with n rows yields up to n²/2 pairs. Rows are joined block by block, so both sides of
     a very active user are spread over tasks and no group has more than the pairs of two blocks.
-    `tasks` sets the number of tasks; by default it follows the size of `rows`, not that of the pairs.
+    `tasks` sets the number of tasks; by default it follows the size of `rows`, not that of the pairs. No user may have
+    more than `most_rows`, if given; where that fits a block, rows are joined by user, without counting them for blocks.
     """
+    if most_rows is not None and most_rows <= block_rows:
+        whole = rows.repartition(tasks, user) if tasks else rows
+        return _prefixed(whole, "a_").join(_prefixed(whole, "b_"), (F.col(f"a_{user}") == F.col(f"b_{user}")) & cond)
     blocks = in_blocks(rows, user, block_rows)
     if tasks:
         blocks = blocks.repartition(tasks, user, "_low", "_high")
@@ -93,10 +98,19 @@ def _cosine_from_sums(pairs: DataFrame, keys: list[Column | str]) -> DataFrame:
     return sums.withColumn("score", guarded_cosine(F.col("xy"), F.col("xx"), F.col("yy")))
 
 
-def tasks_for_pairs(ratings: DataFrame, user: str, task_pairs: int = TASK_PAIRS) -> int:
-    """How many tasks leave each about `task_pairs` pairs of one user's rows, at least one per core."""
+def pairs_and_most_rows(ratings: DataFrame, user: str) -> tuple[float, int]:
+    """How many pairs of one user's rows there are, and the most rows that a user has."""
     counts = ratings.groupBy(user).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    pairs = counts.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0.0
+    pairs, most = counts.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.max("n")).first()
+    return pairs or 0.0, int(most or 0)
+
+
+def tasks_for_pairs(ratings: DataFrame, user: str, task_pairs: int = TASK_PAIRS, pairs: float | None = None) -> int:
+    """How many tasks leave each about `task_pairs` pairs of one user's rows, at least one per core.
+
+    `pairs` gives the number of pairs if it is known."""
+    if pairs is None:
+        pairs, _ = pairs_and_most_rows(ratings, user)
     return max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / task_pairs))
 
 
@@ -110,8 +124,9 @@ def item_cosine(ratings: DataFrame, user: str = "user_id", item: str = "movie_id
     number of tasks follows the pairs, and with it the memory that a task needs for its sums.
     """
     stats = _per_user_item(ratings, user, item, rating)
-    tasks = tasks_for_pairs(ratings, user, task_pairs)
-    pairs = user_self_join(stats, user, block_rows, F.col(f"a_{item}") < F.col(f"b_{item}"), tasks)
+    n_pairs, most_rows = pairs_and_most_rows(ratings, user)
+    tasks = tasks_for_pairs(ratings, user, task_pairs, n_pairs)
+    pairs = user_self_join(stats, user, block_rows, F.col(f"a_{item}") < F.col(f"b_{item}"), tasks, most_rows)
     out = _cosine_from_sums(pairs, [F.col(f"a_{item}").alias("movie1"),
                                     F.col(f"b_{item}").alias("movie2")])
     return out.select("movie1", "movie2", "score", "n_pairs")

@@ -81,3 +81,13 @@ def test_pairs_of_few_ratings_are_spread_over_more_tasks(spark):
 def test_no_task_sums_up_many_millions_of_pairs(spark):
     rows = spark.range(10_000).selectExpr("1 AS user_id", "id AS movie_id")
     assert 10_000 * 9_999 / 2 / similarity.tasks_for_pairs(rows, "user_id") < 2_000_000
+
+
+def test_rows_are_counted_for_blocks_only_where_a_user_may_need_several(spark):
+    rows = [(u, m, (u * m) % 6 or None) for u in range(1, 8) for m in range(1, 4 + u)] + [(1, 2, 5), (1, 2, 5), (None, 1, 3), (None, 2, 4)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int")
+    whole, cut = similarity.item_cosine(ratings), similarity.item_cosine(ratings, block_rows=3)
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (whole, cut)]
+    assert joins[0] == 1 < joins[1]
+    assert sorted(whole.collect()) == sorted(cut.collect()) and whole.count()
+    assert similarity.item_cosine(ratings.where("false")).count() == 0
